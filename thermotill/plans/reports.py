@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermotill.functions.sql import register_sql_functions
 from thermotill.functions.sqltext import items_sql
-from thermotill.operators import demand, enrich, geohash, profile, revenue, weather
+from thermotill.operators import demand, enrich, geohash, profile, quality, revenue, sampling, weather
 from thermotill.sources.tables import read_table
 
 
@@ -240,3 +240,53 @@ def weather_extremes_top_k(spark: SparkSession, tables: str) -> DataFrame:
 def weather_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Every reading with the checks it fails."""
     return weather.weather_quarantine(_weather(spark, tables))
+
+
+def receipt_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Every receipt with the checks it fails for the profile job."""
+    return quality.receipt_quarantine(_receipts(spark, tables))
+
+
+def restaurant_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per restaurant id with conflict flags."""
+    return quality.restaurant_dedup(_restaurants(spark, tables))
+
+
+def receipt_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per receipt id with conflict flags."""
+    return quality.receipt_dedup(_receipts(spark, tables))
+
+
+def feed_validation(spark: SparkSession, tables: str) -> DataFrame:
+    """Every streamed profile row checked against the profile's rules."""
+    return quality.feed_validation(read_table(spark, tables, "profile_feed"))
+
+
+def restaurant_attribute_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Restaurant attributes on receipts that the restaurant table does not carry."""
+    return quality.restaurant_attribute_drift(_receipts(spark, tables), _restaurants(spark, tables))
+
+
+def approx_distinct_receipts_by_city_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct receipts per city and day."""
+    return sampling.approx_distinct_receipts_by_city_day(_receipts(spark, tables))
+
+
+def approx_cost_quantiles_by_franchise(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate cost percentiles per franchise."""
+    return sampling.approx_cost_quantiles_by_franchise(_receipts(spark, tables))
+
+
+def approx_heavy_restaurants(spark: SparkSession, tables: str) -> DataFrame:
+    """Restaurants taking at least 1% of all receipts."""
+    return sampling.approx_heavy_restaurants(_receipts(spark, tables))
+
+
+def sampled_size_share_by_country(spark: SparkSession, tables: str) -> DataFrame:
+    """Order-size mix per country from a 10% sample."""
+    return sampling.sampled_size_share_by_country(_receipts(spark, tables))
+
+
+def stratified_receipt_sample(spark: SparkSession, tables: str) -> DataFrame:
+    """Up to 50 random receipts per restaurant."""
+    return sampling.stratified_receipt_sample(_receipts(spark, tables))
