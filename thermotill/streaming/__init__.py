@@ -1,0 +1 @@
+"""Structured Streaming jobs over the receipt, weather and profile feeds."""
