@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermotill.functions.sql import register_sql_functions
 from thermotill.functions.sqltext import items_sql
-from thermotill.operators import demand, enrich, geohash, profile, quality, revenue, sampling, weather
+from thermotill.operators import demand, enrich, forecast, geohash, profile, quality, revenue, sampling, spatial, weather
 from thermotill.sources.tables import read_table
 
 
@@ -290,3 +290,33 @@ def sampled_size_share_by_country(spark: SparkSession, tables: str) -> DataFrame
 def stratified_receipt_sample(spark: SparkSession, tables: str) -> DataFrame:
     """Up to 50 random receipts per restaurant."""
     return sampling.stratified_receipt_sample(_receipts(spark, tables))
+
+
+def nearest_weather_station(spark: SparkSession, tables: str) -> DataFrame:
+    """For each restaurant location, the nearest station and its distance."""
+    return spatial.nearest_weather_station(_restaurants(spark, tables), _weather(spark, tables))
+
+
+def receipts_nearest_reading(spark: SparkSession, tables: str) -> DataFrame:
+    """Each 2022 receipt with the nearest same-day station within 25 km."""
+    return spatial.receipts_nearest_reading(_receipts(spark, tables), _weather(spark, tables))
+
+
+def nearby_restaurant_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of restaurants within 0.5 km of each other."""
+    return spatial.nearby_restaurant_pairs(_restaurants(spark, tables))
+
+
+def restaurant_site_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Sites of restaurants chained within 0.2 km."""
+    return spatial.restaurant_site_clusters(_restaurants(spark, tables))
+
+
+def restaurant_location_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Restaurant locations in eight regional k-means clusters."""
+    return spatial.restaurant_location_clusters(_restaurants(spark, tables))
+
+
+def daily_receipt_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily receipts per restaurant, with a model forecast for the last four weeks of 2022."""
+    return forecast.daily_receipt_forecast(_receipts(spark, tables), _weather(spark, tables))
