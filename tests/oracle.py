@@ -27,10 +27,8 @@ def duckdb_rows(tables: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.9e}")
+    if isinstance(v, float) and math.isnan(v):
+        return ("nan",)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
@@ -38,8 +36,16 @@ def _norm(v):
     return v
 
 
+def _coarse(x):
+    if isinstance(x, float):
+        return f"{x:.4g}"
+    if isinstance(x, tuple):
+        return "(" + ",".join(_coarse(y) for y in x) + ")"
+    return repr(x)
+
+
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, _coarse(x)) for x in row)
 
 
 def _close(a, b) -> bool:

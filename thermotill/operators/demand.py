@@ -118,12 +118,14 @@ def temperature_demand_correlation(receipts: DataFrame, weather: DataFrame, year
     y = F.col("receipts").cast("double")
     out = days.groupBy("id").agg(
         F.count(F.lit(1)).alias("days"),
-        F.corr("t", y).alias("r"),
-        F.var_samp("t").alias("vx"),
-        F.var_samp(y).alias("vy"),
+        F.covar_pop("t", y).alias("cxy"),
+        F.var_pop("t").alias("vx"),
+        F.var_pop(y).alias("vy"),
     )
+    # Built from population moments behind a guard: Spark's corr raises on zero variance under ANSI mode.
     ok = (F.col("days") >= 3) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    return out.select("id", "days", F.when(ok, F.col("r")).alias("correlation"))
+    r = F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy"))
+    return out.select("id", "days", F.when(ok, r).alias("correlation"))
 
 
 def demand_temperature_regression(receipts: DataFrame, weather: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -145,7 +145,7 @@ def geohash_precision_tradeoff(restaurants: DataFrame, weather: DataFrame, preci
         F.coalesce(F.col("restaurant_rows"), F.lit(0)).cast("bigint").alias("restaurant_rows"),
         F.coalesce(F.col("matched_rows"), F.lit(0)).cast("bigint").alias("matched_rows"),
         F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("pairs"),
-        (F.col("weighted_d") / F.col("pairs")).alias("mean_distance_km"),
+        F.try_divide(F.col("weighted_d"), F.col("pairs")).alias("mean_distance_km"),
         "max_distance_km",
     )
 

@@ -128,3 +128,12 @@ ORDER_PROFILE_SQL = _profile_sql()
 
 # Reference SQL (DuckDB) for warm_day_promo_profile.
 WARM_DAY_PROMO_PROFILE_SQL = _profile_sql(promo=True)
+
+# Reference SQL (DuckDB) for the profile as read back from its partitioned export:
+# partition values turn an empty city or country into null.
+ORDER_PROFILE_EXPORT_SQL = f"""
+SELECT id, franchise_id, franchise_name, restaurant_franchise_id, nullif(country, '') AS country,
+       nullif(city, '') AS city, lat, lng, date, avg_tmpr_c, erroneous_orders_data, tiny_orders, small_orders,
+       medium_orders, large_orders, most_popular_order_type
+FROM ({ORDER_PROFILE_SQL}) p
+"""

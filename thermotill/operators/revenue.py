@@ -60,7 +60,7 @@ def franchise_monthly_revenue(receipts: DataFrame) -> DataFrame:
             F.count_distinct("id").alias("restaurants"),
             F.sum("total_cost").alias("gross"),
             F.sum(_net()).alias("net"),
-            (F.sum("total_cost") / F.count("total_cost")).alias("avg_ticket"),
+            F.try_divide(F.sum("total_cost"), F.count("total_cost")).alias("avg_ticket"),
         )
     )
 
@@ -235,7 +235,7 @@ def daily_revenue_anomalies(
         {"mean": F.avg("gross").over(w), "deviation": F.stddev_samp("gross").over(w), "n": F.count(F.lit(1)).over(w)}
     )
     scored = stats.where((F.col("n") >= min_days) & (F.col("deviation") > 0)).withColumn(
-        "z", (F.col("gross") - F.col("mean")) / F.col("deviation")
+        "z", F.try_divide(F.col("gross") - F.col("mean"), F.col("deviation"))
     )
     return scored.where(F.abs("z") >= threshold).select("id", "day", "gross", "mean", "deviation", "z")
 

@@ -320,3 +320,14 @@ def restaurant_location_clusters(spark: SparkSession, tables: str) -> DataFrame:
 def daily_receipt_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Daily receipts per restaurant, with a model forecast for the last four weeks of 2022."""
     return forecast.daily_receipt_forecast(_receipts(spark, tables), _weather(spark, tables))
+
+
+def order_profile_parquet_export(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2022 order profile written as Parquet partitioned by country and city, read back."""
+    from thermotill.plans.jobs import export_partitioned, read_partitioned
+    from thermotill.sources.scratch import scratch_dir
+
+    profile_rows = batch_order_profile(spark, tables)
+    path = f"{scratch_dir(spark, 'profile-export')}/profile"
+    export_partitioned(profile_rows, path)
+    return read_partitioned(spark, path, profile_rows)

@@ -17,6 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
+# CSV reader options that keep a quoted empty string apart from a missing value:
+# the null token is a character that never occurs in text, so only an unquoted
+# empty field reads as null.
+CSV_READ_EXACT = {"nullValue": "\u0000", "emptyValue": ""}
+
+
 def read_stream(
     spark: SparkSession,
     path: str,
@@ -38,7 +44,7 @@ def read_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        reader = reader.option("header", header).option("mode", "PERMISSIVE")
+        reader = reader.option("header", header).option("mode", "PERMISSIVE").options(**CSV_READ_EXACT)
     return reader.load(path)
 
 

@@ -33,7 +33,7 @@ from thermotill.operators.profile import PROFILE_COLUMNS, SIZE_COUNT_COLUMNS, wi
 from thermotill.operators.quality import reasons
 from thermotill.operators.weather import WEATHER_COLUMNS, cell_day_temperature, valid_temperature
 from thermotill.schemas import PROFILE_FEED_SCHEMA, PROMO_OUTPUT_SCHEMA
-from thermotill.streaming.io import read_keyed_table, read_stream, start_append, start_keyed
+from thermotill.streaming.io import CSV_READ_EXACT, read_keyed_table, read_stream, start_append, start_keyed
 
 FEED_COLUMNS = tuple(f.name for f in PROFILE_FEED_SCHEMA.fields)
 # CSV options that keep text exactly as it is (the writer trims spaces by default).
@@ -72,7 +72,7 @@ def start_promo_stream(
 
 def read_promo_output(spark: SparkSession, target: str) -> DataFrame:
     """The promotion stream's output folder as a batch DataFrame with its 23 columns."""
-    return spark.read.schema(PROMO_OUTPUT_SCHEMA).option("header", False).csv(target)
+    return spark.read.schema(PROMO_OUTPUT_SCHEMA).option("header", False).options(**CSV_READ_EXACT).csv(target)
 
 
 # Order profile kept current from the receipt stream.
