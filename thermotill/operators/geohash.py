@@ -16,6 +16,7 @@ from thermotill.functions.geo import geohash_bits, geohash_indexes, haversine_km
 from thermotill.functions.sqltext import geohash_index_sql, geohash_sql, haversine_sql
 from thermotill.operators.enrich import RESTAURANT_COLUMNS, drop_missing_coordinates
 from thermotill.operators.weather import usable_readings
+from thermotill.sources.layout import spread
 
 # Largest number of distinct cells that may be broadcast as a lookup set.
 MAX_BROADCAST_CELLS = 1 << 20
@@ -49,7 +50,7 @@ def geohash_enrichment(restaurants: DataFrame, weather: DataFrame, precision: in
     """
     r = with_geohash(drop_missing_coordinates(restaurants.select(*RESTAURANT_COLUMNS)), precision)
     w = with_geohash(drop_missing_coordinates(weather.select("lat", "lng", "avg_tmpr_c", "wthr_date")), precision)
-    w = w.select("geohash", "avg_tmpr_c", "wthr_date")
+    w = spread(w.select("geohash", "avg_tmpr_c", "wthr_date"))
     columns = (*RESTAURANT_COLUMNS, "geohash", "avg_tmpr_c", "wthr_date")
     matched = r.join(w, "geohash", "inner").select(*columns)
     unmatched = r.join(_cell_set(w, precision), "geohash", "left_anti").select(

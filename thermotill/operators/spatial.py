@@ -145,15 +145,25 @@ def station_days(weather: DataFrame, year: int | None = None) -> DataFrame:
 def receipts_nearest_reading(receipts: DataFrame, weather: DataFrame, radius_km: float = 25.0, year: int = DEFAULT_YEAR) -> DataFrame:
     """Each receipt of ``year`` with the nearest same-day station within ``radius_km`` and its temperature.
 
-    The search runs on distinct receipt locations per day, then joins back.
+    Places do not move, so the radius search runs once on distinct receipt
+    locations against distinct station locations; days then enter through
+    equi-joins on location and day, and the closest station reporting that
+    day wins.  Receipts join back on day and location.
     """
     r = filter_year(receipts.select("receipt_id", "id", "lat", "lng", "date_time"), "date_time", year)
     r = r.withColumn("day", F.to_date("date_time"))
-    locs = r.select("day", "lat", "lng").where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).distinct()
+    located = r.select("day", "lat", "lng").where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    loc_days = located.distinct()
     stations = station_days(weather).select(
         F.col("wthr_date").alias("day"), F.col("lat").alias("station_lat"), F.col("lng").alias("station_lng"), "avg_tmpr_c"
     )
-    pairs = within_distance(locs, stations, radius_km, keys=("day",), right_coords=("station_lat", "station_lng"))
+    near = within_distance(
+        located.select("lat", "lng").distinct(),
+        stations.select("station_lat", "station_lng").distinct(),
+        radius_km,
+        right_coords=("station_lat", "station_lng"),
+    )
+    pairs = loc_days.join(near, ["lat", "lng"], "inner").join(stations, ["station_lat", "station_lng", "day"], "inner")
     best = _nearest(pairs, ("day", "lat", "lng"), ("station_lat", "station_lng"), ("avg_tmpr_c",))
     j = r.join(best, ["day", "lat", "lng"], "left")
     return j.select("receipt_id", "id", "day", "station_lat", "station_lng", "distance_km", "avg_tmpr_c")

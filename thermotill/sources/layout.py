@@ -1,0 +1,18 @@
+"""Partition layout helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows round-robin over at least ``min_partitions`` tasks when they arrive in fewer.
+
+    For joins whose output is many times their input (a reading meeting every
+    restaurant of its cell), the work follows the probe side's partitions; a
+    table read as a handful of splits would otherwise produce the whole
+    output in a handful of tasks.  Inputs that already arrive in enough splits
+    are returned unchanged, so large tables pay no extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)
