@@ -51,3 +51,18 @@ def test_geohash_enrichment_keeps_every_located_restaurant(spark):
     out = geohash_enrichment(restaurants, weather)
     assert {r.id for r in out.collect()} == {1, 2, 3, 5}
     assert out.count() == 2 + 3
+
+
+def test_quarantine_split_outputs(spark, tables_odd):
+    from thermotill.operators.quality import split_valid, validate_receipts
+
+    receipts = spark.read.parquet(os.path.join(tables_odd, "receipts.parquet"))
+    checked = validate_receipts(receipts)
+    base = tempfile.mkdtemp(prefix="thermotill-split-")
+    split_valid(checked, f"{base}/valid", f"{base}/quarantine")
+    good = spark.read.parquet(f"{base}/valid")
+    bad = spark.read.parquet(f"{base}/quarantine")
+    assert good.count() + bad.count() == receipts.count()
+    assert "reasons" not in good.columns and set(receipts.columns) < set(bad.columns)
+    assert bad.where("size(reasons) = 0").count() == 0
+    assert good.exceptAll(receipts).count() == 0

@@ -36,3 +36,17 @@ def register_sql_functions(spark: SparkSession) -> None:
     """Register ``roundCoordinate``, ``calculateOrderSize`` and ``geohashUDF`` for the session."""
     for statement in sql_function_definitions().values():
         spark.sql(statement)
+
+
+def _registered_functions_sql() -> str:
+    from thermotill.functions.sqltext import items_sql
+
+    return f"""
+SELECT receipt_id, id, {snap_sql('lat')} AS rounded_lat, {snap_sql('lng')} AS rounded_lng,
+       {size_sql(items_sql('total_cost'))} AS order_size, {geohash_sql('lat', 'lng', 4, 'duckdb')} AS geohash
+FROM receipts
+"""
+
+
+# Reference SQL (DuckDB) for the registered functions applied to every receipt.
+REGISTERED_FUNCTIONS_SQL = _registered_functions_sql()
