@@ -35,3 +35,8 @@ def test_profile_scan_is_pruned_and_filtered(spark, tables_small):
 def test_top_k_is_limited_before_the_shuffle(spark, tables_small):
     plan = _plan(reports.weather_extremes_top_k(spark, tables_small))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_stratified_sample_is_limited_before_the_shuffle(spark, tables_small):
+    plan = _plan(reports.stratified_receipt_sample(spark, tables_small))
+    assert "WindowGroupLimit" in plan

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from thermotill.functions.orders import items_count, most_popular, order_size
 from thermotill.functions.sqltext import items_sql, most_popular_sql, size_sql
@@ -95,33 +96,46 @@ def receipt_dedup(receipts: DataFrame) -> DataFrame:
     return out.select("receipt_id", *attrs, "n_rows", "n_versions", "conflict")
 
 
+def _attribute_values(df: DataFrame, attributes: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Unpivot ``attributes`` into (id, attribute, value) rows with values as canonical text.
+
+    Numbers are rendered by Spark's number-to-text cast, which is one-to-one
+    on values, so equal numbers give equal text; -0.0 is folded into 0.0 so
+    that the comparison is numeric.
+    """
+    rendered = []
+    for a in attributes:
+        c = F.col(a)
+        if isinstance(df.schema[a].dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        rendered.append(c.cast("string").alias(a))
+    extra = [weight] if weight else []
+    flat = df.select("id", *rendered, *extra)
+    return flat.unpivot(["id", *extra], list(attributes), "attribute", "value")
+
+
 def restaurant_attribute_drift(receipts: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Restaurant attributes on receipts that no restaurant row of the same id carries.
 
-    Receipts are first counted per distinct restaurant version; each
-    attribute is then anti-joined, null-safe, against the restaurant rows of
-    that id.  Ids missing from the restaurant table drift on every attribute.
+    Receipts are counted per distinct restaurant version first (copies of the
+    busiest restaurant collapse map-side), both sides are unpivoted into
+    (id, attribute, value), and one null-safe anti-join finds the values the
+    restaurant table lacks.  Ids missing from the restaurant table drift on
+    every attribute.
     """
+    attributes = [c for c in RESTAURANT_COLUMNS if c != "id"]
     versions = receipts.groupBy(*RESTAURANT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    parts = []
-    for a in RESTAURANT_COLUMNS[1:]:
-        seen = versions.groupBy("id", a).agg(F.sum("n").alias("n_receipts"))
-        known = restaurants.select(F.col("id").alias("r_id"), F.col(a).alias("r_val")).distinct()
-        drift = seen.join(
-            known, (seen["id"] == known["r_id"]) & seen[a].eqNullSafe(known["r_val"]), "left_anti"
-        )
-        parts.append(
-            drift.select(
-                "id",
-                F.lit(a).alias("attribute"),
-                F.col(a).cast("string").alias("value"),
-                F.col("n_receipts").cast("bigint").alias("n_receipts"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    seen = _attribute_values(versions, attributes, "n").groupBy("id", "attribute", "value").agg(
+        F.sum("n").cast("bigint").alias("n_receipts")
+    )
+    known = _attribute_values(restaurants.select(*RESTAURANT_COLUMNS), attributes).distinct()
+    known = known.select(F.col("id").alias("k_id"), F.col("attribute").alias("k_attr"), F.col("value").alias("k_value"))
+    drift = seen.join(
+        known,
+        (seen["id"] == known["k_id"]) & (seen["attribute"] == known["k_attr"]) & seen["value"].eqNullSafe(known["k_value"]),
+        "left_anti",
+    )
+    return drift.select("id", "attribute", "value", "n_receipts")
 
 
 def feed_checks() -> list[tuple[Column, str]]:

@@ -7,6 +7,8 @@ needs, so the scans prune columns and receive the pushed filters.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from thermotill.functions.sql import register_sql_functions
@@ -75,7 +77,7 @@ def geohash_neighbor_enrichment(spark: SparkSession, tables: str) -> DataFrame:
 def sql_registered_functions(spark: SparkSession, tables: str) -> DataFrame:
     """The session SQL functions applied to every receipt from a SQL query."""
     register_sql_functions(spark)
-    name = "thermotill_receipts"
+    name = f"receipts_{uuid.uuid4().hex}"
     _receipts(spark, tables).createOrReplaceTempView(name)
     return spark.sql(
         f"""
