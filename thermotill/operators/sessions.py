@@ -49,12 +49,14 @@ def service_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for service sessions over view ``receipts`` (one ordered pass per restaurant).
+# Equal times of one restaurant are merged first so that ties cannot be ordered two ways.
 SERVICE_SESSIONS_SQL = """
-WITH r AS (SELECT id, date_time, total_cost FROM receipts WHERE date_time IS NOT NULL),
+WITH r AS (SELECT id, date_time, count(*) AS n, sum(total_cost) AS gross FROM receipts
+           WHERE date_time IS NOT NULL GROUP BY id, date_time),
      s AS (SELECT *, lag(date_time) OVER (PARTITION BY id ORDER BY date_time) AS prev FROM r),
      f AS (SELECT *, sum(CASE WHEN prev IS NULL OR date_time >= prev + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
                      OVER (PARTITION BY id ORDER BY date_time ROWS UNBOUNDED PRECEDING) AS k FROM s)
-SELECT id, min(date_time) AS session_start, max(date_time) AS session_end, count(*) AS receipts,
-       sum(total_cost) AS gross
+SELECT id, min(date_time) AS session_start, max(date_time) AS session_end, sum(n) AS receipts,
+       sum(gross) AS gross
 FROM f GROUP BY id, k
 """
