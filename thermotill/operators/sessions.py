@@ -56,7 +56,7 @@ WITH r AS (SELECT id, date_time, count(*) AS n, sum(total_cost) AS gross FROM re
      s AS (SELECT *, lag(date_time) OVER (PARTITION BY id ORDER BY date_time) AS prev FROM r),
      f AS (SELECT *, sum(CASE WHEN prev IS NULL OR date_time >= prev + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
                      OVER (PARTITION BY id ORDER BY date_time ROWS UNBOUNDED PRECEDING) AS k FROM s)
-SELECT id, min(date_time) AS session_start, max(date_time) AS session_end, sum(n) AS receipts,
+SELECT id, min(date_time) AS session_start, max(date_time) AS session_end, CAST(sum(n) AS BIGINT) AS receipts,
        sum(gross) AS gross
 FROM f GROUP BY id, k
 """
