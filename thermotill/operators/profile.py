@@ -137,3 +137,36 @@ SELECT id, franchise_id, franchise_name, restaurant_franchise_id, nullif(country
        medium_orders, large_orders, most_popular_order_type
 FROM ({ORDER_PROFILE_SQL}) p
 """
+
+
+def join_key_load(receipts: DataFrame, weather: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per cell and day of ``year``: receipts, readings above 0 degrees C and the pairs the profile join forms.
+
+    ``share`` is the key's part of all pairs.  Both sides are counted per key
+    before they meet, so the report costs two aggregations and a join of
+    counts; it shows where the profile join is hot before it is run.
+    """
+    r = drop_missing_coordinates(prepare_receipts(receipts.select("lat", "lng", "date_time"), year))
+    r = r.groupBy(F.col("restaurant_date").alias("day"), "lat", "lng").agg(F.count(F.lit(1)).alias("receipts"))
+    w = prepare_weather(weather.select("lat", "lng", "avg_tmpr_c", "wthr_date"), year)
+    w = filter_warmer_than(drop_missing_coordinates(w), 0.0)
+    w = w.groupBy(F.col("weather_date").alias("day"), "lat", "lng").agg(F.count(F.lit(1)).alias("readings"))
+    load = r.join(w, ["day", "lat", "lng"], "inner").withColumn("pairs", F.col("receipts") * F.col("readings"))
+    total = load.agg(F.sum("pairs")).scalar()
+    return load.withColumn("share", F.col("pairs") / total)
+
+
+def _join_key_load_sql(year: int = DEFAULT_YEAR) -> str:
+    return f"""
+WITH r AS (SELECT CAST(date_time AS DATE) AS day, {snap_sql('lat')} AS lat, {snap_sql('lng')} AS lng, count(*) AS receipts
+           FROM receipts WHERE {in_year_sql('date_time', year)} AND lat IS NOT NULL AND lng IS NOT NULL GROUP BY 1, 2, 3),
+     w AS (SELECT wthr_date AS day, {snap_sql('lat')} AS lat, {snap_sql('lng')} AS lng, count(*) AS readings
+           FROM weather WHERE {in_year_sql('wthr_date', year, 'date')} AND lat IS NOT NULL AND lng IS NOT NULL
+             AND avg_tmpr_c > 0 GROUP BY 1, 2, 3),
+     l AS (SELECT r.day, r.lat, r.lng, receipts, readings, receipts * readings AS pairs FROM r JOIN w USING (day, lat, lng))
+SELECT *, pairs / (SELECT sum(pairs) FROM l) AS share FROM l
+"""
+
+
+# Reference SQL (DuckDB) for join_key_load.
+JOIN_KEY_LOAD_SQL = _join_key_load_sql()

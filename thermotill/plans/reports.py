@@ -34,6 +34,11 @@ def batch_order_profile(spark: SparkSession, tables: str) -> DataFrame:
     return profile.order_profile(_receipts(spark, tables), _weather(spark, tables))
 
 
+def flagship_join_key_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Per cell and 2022 day, the receipts, readings and pairs the order-profile join forms."""
+    return profile.join_key_load(_receipts(spark, tables), _weather(spark, tables))
+
+
 def warm_day_promo_profile(spark: SparkSession, tables: str) -> DataFrame:
     """The 2022 order profile with the cold-drinks promotion flag."""
     return profile.warm_day_promo_profile(_receipts(spark, tables), _weather(spark, tables))
