@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from thermotill.operators.profile import order_profile, with_cold_drinks_promo
 from thermotill.operators.sessions import service_sessions
 from thermotill.schemas import PROFILE_FEED_SCHEMA, PROFILE_SCHEMA, RECEIPT_SCHEMA
+from thermotill.sources.sinks import CSV_VERBATIM
 from thermotill.streaming import jobs
 from thermotill.streaming.io import await_query, read_keyed_table, read_table_stream, start_keyed
 
@@ -85,7 +86,7 @@ def test_sessions_cross_midnight(spark):
 def _write_csv(spark, rows, schema, folder, name):
     tmp = tempfile.mkdtemp(prefix="thermotill-csvpart-")
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").option("header", True).options(
-        **jobs.CSV_VERBATIM
+        **CSV_VERBATIM
     ).csv(tmp)
     part = [f for f in os.listdir(tmp) if f.endswith(".csv")][0]
     with open(os.path.join(tmp, part), encoding="utf-8") as src, open(os.path.join(folder, name), "w", encoding="utf-8") as dst:

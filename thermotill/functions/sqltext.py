@@ -61,13 +61,19 @@ def _shift(idx: str, k: int, dialect: str) -> str:
     return f"(({idx} >> {k}) & 1)"
 
 
+def _double(x: float) -> str:
+    """A double literal that both dialects read as DOUBLE."""
+    text = repr(float(x))
+    return text if "e" in text or "E" in text else f"{text}E0"
+
+
 def _axis_index_sql(v: str, bound: float, bits: int) -> str:
     cells = 1 << bits
-    width = repr(2.0 * bound / cells)
+    width = _double(2.0 * bound / cells)
     b = f"{bound!r}E0".replace(".0E0", "E0")
     clamped = f"(CASE WHEN isnan({v}) THEN -{b} WHEN ({v}) < -{b} THEN -{b} WHEN ({v}) > {b} THEN {b} ELSE ({v}) END)"
-    raw = f"least(CAST(floor(({clamped} + {b}) / {width}E0) AS BIGINT), {cells - 1})"
-    return f"(CASE WHEN {clamped} < CAST({raw} AS DOUBLE) * {width}E0 - {b} THEN {raw} - 1 ELSE {raw} END)"
+    raw = f"least(CAST(floor(({clamped} + {b}) / {width}) AS BIGINT), {cells - 1})"
+    return f"(CASE WHEN {clamped} < CAST({raw} AS DOUBLE) * {width} - {b} THEN {raw} - 1 ELSE {raw} END)"
 
 
 def geohash_index_sql(lat: str, lng: str, precision: int) -> tuple[str, str]:

@@ -7,9 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
+# CSV writer options that keep text exactly as it is (the writer trims spaces by default).
+CSV_VERBATIM = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the folder ``path`` with headed, unpartitioned CSV files."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Replace the folder ``path`` with headed, unpartitioned CSV files, text kept verbatim."""
+    df.write.mode("overwrite").option("header", True).options(**CSV_VERBATIM).csv(path)
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = ("country", "city")) -> None:

@@ -16,11 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-
-# CSV reader options that keep a quoted empty string apart from a missing value:
-# the null token is a character that never occurs in text, so only an unquoted
-# empty field reads as null.
-CSV_READ_EXACT = {"nullValue": "\u0000", "emptyValue": ""}
+from thermotill.sources.tables import CSV_READ_EXACT
 
 
 def read_stream(

@@ -33,11 +33,11 @@ from thermotill.operators.profile import PROFILE_COLUMNS, SIZE_COUNT_COLUMNS, wi
 from thermotill.operators.quality import reasons
 from thermotill.operators.weather import WEATHER_COLUMNS, cell_day_temperature, valid_temperature
 from thermotill.schemas import PROFILE_FEED_SCHEMA, PROMO_OUTPUT_SCHEMA
-from thermotill.streaming.io import CSV_READ_EXACT, read_keyed_table, read_stream, start_append, start_keyed
+from thermotill.sources.sinks import CSV_VERBATIM
+from thermotill.sources.tables import CSV_READ_EXACT
+from thermotill.streaming.io import read_keyed_table, read_stream, start_append, start_keyed
 
 FEED_COLUMNS = tuple(f.name for f in PROFILE_FEED_SCHEMA.fields)
-# CSV options that keep text exactly as it is (the writer trims spaces by default).
-CSV_VERBATIM = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 # Promotion flag on the order-profile feed.
