@@ -49,3 +49,16 @@ def test_location_clusters_cover_every_location_and_beat_one_cluster(spark, tabl
         map(tuple, out.select("id", "cluster").collect())
     )
     assert all(not math.isnan(r.distance_km) for r in out.collect())
+
+
+def test_connected_components_on_a_long_chain_and_islands(spark):
+    from thermotill.operators.spatial import connected_components
+
+    n = 40
+    chain = [(i, i + 1) for i in range(100, 100 + n)] + [(7, 3)]
+    edges = spark.createDataFrame(chain + [(b, a) for a, b in chain], "src long, dst long")
+    ids = sorted({v for e in chain for v in e} | {500})
+    vertices = spark.createDataFrame([(i,) for i in ids], "id long")
+    got = {r.id: r.label for r in connected_components(vertices, edges).collect()}
+    assert {got[i] for i in range(100, 101 + n)} == {100}
+    assert got[7] == 3 and got[3] == 3 and got[500] == 500

@@ -114,6 +114,7 @@ def nearest_weather_station(restaurants: DataFrame, weather: DataFrame, radii_km
         weather.select(F.col("lat").alias("station_lat"), F.col("lng").alias("station_lng"))
         .where(F.col("station_lat").isNotNull() & F.col("station_lng").isNotNull())
         .distinct()
+        .checkpoint()
     )
     keys = ("id", "lat", "lng")
     settled = []
@@ -200,21 +201,26 @@ def nearby_restaurant_pairs(restaurants: DataFrame, radius_km: float = 0.5) -> D
     )
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, checkpoint_every: int = 1, max_rounds: int = 10000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10000) -> DataFrame:
     """Label each vertex ``id`` with the smallest id of its connected component.
 
-    Min-label propagation over symmetric ``src``/``dst`` edges: each round a
-    vertex takes the smallest label among itself and its neighbours, until
-    no label changes.  Every round is checkpointed so lineage stays short.
+    Each round a vertex takes the smallest label among itself and its
+    neighbours (``src``/``dst`` edges, both directions present), then jumps to
+    its label's label, which halves the remaining distance to the component
+    minimum on long chains.  Rounds repeat until no label changes; every round
+    is checkpointed so lineage stays short and a lost executor costs one round.
     """
+    edges = edges.checkpoint()
     labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
-    for round_no in range(max_rounds):
+    for _ in range(max_rounds):
         offered = edges.join(labels, edges["dst"] == labels["id"]).select(F.col("src").alias("id"), "label")
-        updated = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        if (round_no + 1) % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
-        labels = updated
+        merged = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
+        hop = merged.select(F.col("id").alias("label"), F.col("label").alias("label_of_label"))
+        jumped = merged.join(hop, "label", "left").select(
+            "id", F.least("label", F.coalesce("label_of_label", "label")).alias("label")
+        ).checkpoint()
+        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
+        labels = jumped
         if changed.isEmpty():
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

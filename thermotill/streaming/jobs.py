@@ -40,6 +40,14 @@ from thermotill.streaming.io import read_keyed_table, read_stream, start_append,
 FEED_COLUMNS = tuple(f.name for f in PROFILE_FEED_SCHEMA.fields)
 
 
+def _materialized(static: DataFrame) -> DataFrame:
+    """The static side of a stream-static join, computed once into the checkpoint folder.
+
+    Without this every micro-batch would re-run the static side's whole plan.
+    """
+    return static.checkpoint(eager=True)
+
+
 # Promotion flag on the order-profile feed.
 
 
@@ -91,7 +99,7 @@ def order_profile_updates(receipts: DataFrame, weather: DataFrame, year: int = D
     readings = filter_warmer_than(drop_missing_coordinates(w)).groupBy(
         F.col("weather_date").alias("restaurant_date"), "lat", "lng", "avg_tmpr_c"
     ).agg(F.count(F.lit(1)).alias("readings"))
-    joined = r.join(readings, ["restaurant_date", "lat", "lng"], "inner").withColumnRenamed("restaurant_date", "date")
+    joined = r.join(_materialized(readings), ["restaurant_date", "lat", "lng"], "inner").withColumnRenamed("restaurant_date", "date")
     counts = [
         F.sum(F.when(F.col("order_size") == F.lit(label), F.col("readings")).otherwise(F.lit(0))).cast("bigint").alias(name)
         for label, name in SIZE_COUNT_COLUMNS.items()
@@ -280,7 +288,7 @@ def enriched_receipt_stream(receipts: DataFrame, weather: DataFrame, year: int =
     temps = cell_day_temperature(weather, year).select(
         F.col("wthr_date").alias("day"), F.col("lat").alias("clat"), F.col("lng").alias("clng"), "avg_tmpr_c"
     )
-    j = r.join(temps, ["day", "clat", "clng"], "left")
+    j = r.join(_materialized(temps), ["day", "clat", "clng"], "left")
     return with_cold_drinks_promo(j.select("receipt_id", "id", "day", "avg_tmpr_c"))
 
 
