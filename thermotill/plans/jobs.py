@@ -14,6 +14,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
+from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 from thermotill.operators.enrich import DEFAULT_YEAR, drop_missing_coordinates
@@ -76,6 +77,13 @@ def run_geohash_enrichment_job(
     export_partitioned(geohash_enrichment(restaurants, weather, precision), output_path)
 
 
+def _session(mode: str) -> SparkSession:
+    builder = SparkSession.builder.appName(f"thermotill-{mode}")
+    if not SparkConf().contains("spark.master"):
+        builder = builder.master("local[*]")
+    return builder.getOrCreate()
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Command-line entry point; returns the process exit status."""
     args = list(argv or [])
@@ -93,7 +101,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.add_argument("output")
         parser.add_argument("--year", type=int, default=DEFAULT_YEAR)
     ns = parser.parse_args(args)
-    session = spark or SparkSession.builder.appName(f"thermotill-{mode}").getOrCreate()
+    session = spark or _session(mode)
     if mode == "streaming":
         start_promo_stream(session, ns.source, ns.target, ns.checkpoint).awaitTermination()
     elif mode == "geohash":
