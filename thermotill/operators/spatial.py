@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermotill.functions.geo import EARTH_RADIUS_KM, haversine_km
@@ -147,14 +147,16 @@ def receipts_nearest_reading(receipts: DataFrame, weather: DataFrame, radius_km:
     """Each receipt of ``year`` with the nearest same-day station within ``radius_km`` and its temperature.
 
     Places do not move, so the radius search runs once on distinct receipt
-    locations against distinct station locations; days then enter through
-    equi-joins on location and day, and the closest station reporting that
-    day wins.  Receipts join back on day and location.
+    locations against distinct station locations, and each location's nearby
+    stations are ranked once by distance (ties to smaller latitude, then
+    longitude).  A location-day then only needs the best rank among the
+    stations reporting that day: an integer minimum that aggregates map-side.
+    The winner's distance and temperature are looked up by rank, and receipts
+    join back on day and location.
     """
     r = filter_year(receipts.select("receipt_id", "id", "lat", "lng", "date_time"), "date_time", year)
     r = r.withColumn("day", F.to_date("date_time"))
     located = r.select("day", "lat", "lng").where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-    loc_days = located.distinct()
     stations = station_days(weather).select(
         F.col("wthr_date").alias("day"), F.col("lat").alias("station_lat"), F.col("lng").alias("station_lng"), "avg_tmpr_c"
     )
@@ -164,9 +166,14 @@ def receipts_nearest_reading(receipts: DataFrame, weather: DataFrame, radius_km:
         radius_km,
         right_coords=("station_lat", "station_lng"),
     )
-    pairs = loc_days.join(near, ["lat", "lng"], "inner").join(stations, ["station_lat", "station_lng", "day"], "inner")
-    best = _nearest(pairs, ("day", "lat", "lng"), ("station_lat", "station_lng"), ("avg_tmpr_c",))
-    j = r.join(best, ["day", "lat", "lng"], "left")
+    by_distance = Window.partitionBy("lat", "lng").orderBy("distance_km", "station_lat", "station_lng")
+    ranked = near.withColumn("rank", F.row_number().over(by_distance))
+    reporting = stations.select("station_lat", "station_lng", "day")
+    candidates = located.distinct().join(ranked.select("lat", "lng", "station_lat", "station_lng", "rank"), ["lat", "lng"])
+    candidates = candidates.join(reporting, ["station_lat", "station_lng", "day"])
+    best_rank = candidates.groupBy("day", "lat", "lng").agg(F.min("rank").alias("rank"))
+    best = best_rank.join(ranked, ["lat", "lng", "rank"]).join(stations, ["station_lat", "station_lng", "day"])
+    j = r.join(best.select("day", "lat", "lng", "station_lat", "station_lng", "distance_km", "avg_tmpr_c"), ["day", "lat", "lng"], "left")
     return j.select("receipt_id", "id", "day", "station_lat", "station_lng", "distance_km", "avg_tmpr_c")
 
 
