@@ -8,6 +8,7 @@ from thermotill.operators.geohash import geohash_enrichment
 from thermotill.plans.jobs import export_partitioned, read_partitioned, run_geohash_enrichment_job
 from thermotill.schemas import RESTAURANT_SCHEMA, WEATHER_SCHEMA
 
+# Made-up restaurants for the test: an empty and a null city, a city named like a number, no latitude.
 ROWS = [
     (1, 10, "Alder", 100, "FR", "Paris", 48.86, 2.35),
     (2, 20, "Birch", 200, "US", "", 41.88, -87.62),
@@ -15,6 +16,7 @@ ROWS = [
     (4, 30, "Cedar", 300, "IT", "Milan", None, 9.19),
     (5, 30, "Cedar", 301, "IT", "2", 45.46, 9.19),
 ]
+# Made-up readings for the test.
 READINGS = [(2.35, 48.86, 20.5, dt.date(2022, 7, 1), "Paris", "FR"), (2.35, 48.86, 21.5, dt.date(2022, 7, 2), "Paris", "FR")]
 
 

@@ -14,7 +14,8 @@ from thermotill.schemas import RECEIPT_SCHEMA, WEATHER_SCHEMA
 T = dt.datetime
 D = dt.date
 
-# Receipts on the size boundaries, the year edge, a null coordinate and a cell without weather.
+# Made-up receipts for the test: size boundaries, the year edge, a null coordinate and a
+# cell without weather.
 RECEIPTS = [
     (1, 10, "Alder", 100, "FR", "Paris", 48.856, 2.352, "r01", 10.0, 0.1, T(2022, 7, 1, 9)),
     (1, 10, "Alder", 100, "FR", "Paris", 48.856, 2.352, "r02", 10.01, 0.5, T(2022, 7, 1, 10)),
@@ -30,6 +31,7 @@ RECEIPTS = [
     (3, 20, "Birch", 201, "US", "Chicago", None, -87.625, "r12", 20.0, 0.0, T(2022, 7, 1, 12)),
     (4, 30, "Cedar", 300, "IT", "Milan", 45.464, 9.19, "r13", 20.0, 0.0, T(2022, 7, 1, 12)),
 ]
+# Made-up readings for the test: a repeated reading, two temperatures in one cell and a null latitude.
 WEATHER = [
     (2.349, 48.861, 25.0, D(2022, 7, 1), "Paris 4e", "FR"),
     (2.349, 48.861, 0.0, D(2022, 1, 1), "Paris 4e", "FR"),

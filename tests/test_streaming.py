@@ -67,6 +67,7 @@ def test_sessions_independent_of_batches(spark, tables_odd):
 
 def test_sessions_cross_midnight(spark):
     t = dt.datetime
+    # Made-up receipt times for the test: a session across midnight and two receipts at one instant.
     rows = [
         (1, t(2022, 3, 1, 23, 50), 1, 1.0),
         (1, t(2022, 3, 2, 0, 10), 1, 2.0),
@@ -95,6 +96,7 @@ def _write_csv(spark, rows, schema, folder, name):
 
 def test_promo_stream_restart_and_short_files(spark):
     d = dt.date
+    # Made-up profile rows for the test: a 16-column row with a trailing space, and 22-column rows.
     short = [("1", "10", "Alder", "100", "FR", "Paris ", 48.86, 2.35, d(2022, 7, 1), 25.0, 2, 1, 2, 2, 1, "Small")]
     full = [
         ("2", "20", "Birch", "200", "US", "Chicago", 41.88, -87.62, d(2022, 7, 1), 25.5, 2, 0, 0, 0, 0, "Tiny",

@@ -21,7 +21,6 @@ from thermotill.functions.geo import snap
 from thermotill.functions.orders import items_count, most_popular, order_size
 from thermotill.operators.enrich import (
     DEFAULT_YEAR,
-    RECEIPT_COLUMNS,
     RESTAURANT_COLUMNS,
     drop_missing_coordinates,
     filter_warmer_than,
