@@ -40,3 +40,20 @@ def test_top_k_is_limited_before_the_shuffle(spark, tables_small):
 def test_stratified_sample_is_limited_before_the_shuffle(spark, tables_small):
     plan = _plan(reports.stratified_receipt_sample(spark, tables_small))
     assert "WindowGroupLimit" in plan
+
+
+STEP_NAMES = [
+    "filter_year", "derive_date", "prefix_weather_columns", "filter_above_freezing", "filter_valid_coordinates",
+    "snap_coordinates", "items_count_step", "real_total_cost_step", "order_size_step", "geohash_precision",
+    "prepare_receipts", "prepare_weather", "join_weather_day_location", "order_size_counts", "receipt_metrics",
+    "promo_cold_drinks", "sql_round_coordinate", "sql_order_size", "sql_geohash",
+]
+
+
+@pytest.mark.parametrize("name", STEP_NAMES)
+def test_steps_stay_in_the_jvm(spark, tables_small, name):
+    from thermotill.plans import steps
+
+    plan = _plan(getattr(steps, name)(spark, tables_small))
+    for node in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
+        assert node not in plan, f"{name} uses {node}"
