@@ -94,3 +94,21 @@ def test_csv_batch_job_and_rerun(spark):
     assert len(again) == 3 and {tuple(r) for r in again} == first
     ids = sorted(r.id for r in again)
     assert ids == ["1", "2", "2"]
+
+
+def test_text_dates_parse_and_junk_drops(spark):
+    from thermotill.sources.tables import read_receipts
+
+    receipts, weather = frames(spark)
+    base = tempfile.mkdtemp(prefix="thermotill-junk-")
+    text = receipts.withColumn("date_time", F.date_format("date_time", "yyyy-MM-dd'T'HH:mm:ss"))
+    # A made-up junk timestamp, so that type inference leaves the column as text.
+    junk = spark.createDataFrame(
+        [(1, 10, "Alder", 100, "FR", "Paris", 48.856, 2.352, "r99", 20.0, 0.0, "not a time")],
+        text.schema,
+    )
+    text.unionByName(junk).write.option("header", True).csv(f"{base}/receipts")
+    loaded = read_receipts(spark, f"{base}/receipts")
+    assert dict(loaded.dtypes)["date_time"] == "string"
+    got = {tuple(r) for r in order_profile(loaded, weather).collect()}
+    assert {(str(r[0]),) + r[1:] for r in got} == {(str(r[0]),) + r[1:] for r in EXPECTED}
