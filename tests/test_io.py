@@ -68,3 +68,18 @@ def test_quarantine_split_outputs(spark, tables_odd):
     assert "reasons" not in good.columns and set(receipts.columns) < set(bad.columns)
     assert bad.where("size(reasons) = 0").count() == 0
     assert good.exceptAll(receipts).count() == 0
+
+
+def test_geohash_neighbours_wrap_in_longitude_not_latitude(spark):
+    from thermotill.operators.geohash import geohash_neighbor_enrichment
+
+    # Made-up restaurants and readings for the test, on both sides of the antimeridian and near a pole.
+    restaurants = spark.createDataFrame(
+        [(1, 1, "A", 1, "FJ", "Suva", 0.1, 179.9), (2, 1, "A", 2, "AQ", "Pole", 89.95, 0.0)], RESTAURANT_SCHEMA
+    )
+    day = dt.date(2022, 1, 1)
+    weather = spark.createDataFrame(
+        [(-179.9, 0.1, 30.0, day, "x", "x"), (0.0, -89.95, -40.0, day, "y", "y")], WEATHER_SCHEMA
+    )
+    got = {(r.id, r.n_readings, r.avg_tmpr_c) for r in geohash_neighbor_enrichment(restaurants, weather).collect()}
+    assert got == {(1, 1, 30.0)}
