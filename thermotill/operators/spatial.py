@@ -75,13 +75,17 @@ def within_distance(
 
     reach = _lng_reach(llat, radius_km, cell, lng_cells)
     base_lng = _lng_cell(llng, cell, lng_cells)
-    reachable = F.when(
-        F.lit(2) * reach + 1 >= lng_cells, F.sequence(F.lit(0), F.lit(lng_cells - 1)).cast("array<bigint>")
-    ).otherwise(F.transform(F.sequence(-reach, reach), lambda o: F.pmod(base_lng + o, F.lit(lng_cells))))
+    everywhere = F.lit(2) * reach + 1 >= lng_cells
+    first = F.when(everywhere, F.lit(0)).otherwise(base_lng - reach)
+    last = F.when(everywhere, F.lit(lng_cells - 1)).otherwise(base_lng + reach)
     base_lat = _lat_cell(llat, cell)
-    expanded = left.where(ok_left).select(
-        "*", F.explode(F.array(base_lat - 1, base_lat, base_lat + 1)).alias("__lat_cell")
-    ).withColumn("__lng_cell", F.explode(reachable))
+    expanded = (
+        left.where(ok_left)
+        .select("*", F.explode(F.array(base_lat - 1, base_lat, base_lat + 1)).alias("__lat_cell"))
+        .select("*", F.explode(F.sequence(first.cast("bigint"), last.cast("bigint"))).alias("__lng_step"))
+        .withColumn("__lng_cell", F.pmod(F.col("__lng_step"), F.lit(lng_cells)))
+        .drop("__lng_step")
+    )
     bucketed = right.where(ok_right).withColumns(
         {"__lat_cell": _lat_cell(rlat, cell), "__lng_cell": _lng_cell(rlng, cell, lng_cells)}
     )
