@@ -198,7 +198,7 @@ def _dedup_sql(table: str, key: str, columns: Sequence[str], attrs: Sequence[str
     )
     cols = ", ".join(columns)
     return f"""
-SELECT {key}, {shared}, sum(n) AS n_rows, count(*) AS n_versions, count(*) > 1 AS conflict
+SELECT {key}, {shared}, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_versions, count(*) > 1 AS conflict
 FROM (SELECT {cols}, count(*) AS n FROM {table} GROUP BY ALL) v GROUP BY {key}
 """
 
