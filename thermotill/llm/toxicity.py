@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermotill.llm.language import folded
-from thermotill.llm.textarrays import filter_texts, powers, sliced, span_hashes
+from thermotill.llm.neardup import shingle_sets
+from thermotill.llm.textarrays import filter_texts, mix, powers, sliced, span_hashes
 
 WINDOW = 64
 STRIDE = 48
@@ -140,12 +141,12 @@ class GatedNetwork:
             grads[f"{way}_bias"] = drives.sum(axis=(0, 1))
         return grads
 
-    def fit(self, x: np.ndarray, live: np.ndarray, labels: np.ndarray, epochs: int, seed: int = 7) -> None:
-        """Adam over shuffled batches."""
+    def fit(self, x: np.ndarray, live: np.ndarray, labels: np.ndarray, steps: int, seed: int = 7) -> None:
+        """Adam over shuffled batches, for the same number of steps however few the windows are."""
         rng, step = np.random.default_rng(seed), 0
         mean = {name: np.zeros_like(value) for name, value in self.weights.items()}
         square = {name: np.zeros_like(value) for name, value in self.weights.items()}
-        for _ in range(epochs):
+        while step < steps:
             for batch in np.array_split(rng.permutation(len(labels)), max(1, len(labels) // 128)):
                 step += 1
                 for name, grad in self.gradients(x[:, batch], live[:, batch], labels[batch]).items():
@@ -200,37 +201,62 @@ def _inputs(found: WordFeatures, odds: np.ndarray) -> np.ndarray:
     return np.column_stack([*columns, strongest]).astype(np.float32)
 
 
-def fit_toxicity(texts: list[str], labels: np.ndarray, epochs: int = 6) -> ToxicityModel:
+def _without_copies(texts: list[str], looks: int = 6) -> np.ndarray:
+    """Indices of texts that share none of their smallest shingle hashes, under several hash orders, with an earlier text."""
+    shingles, offsets = shingle_sets(pa.array(texts, pa.string()), 3)
+    filled = np.flatnonzero(np.diff(offsets) > 0)
+    copy = np.zeros(len(texts), dtype=bool)
+    for look in range(looks if len(filled) else 0):
+        least = np.minimum.reduceat(mix(shingles + np.uint64(look + 1)), offsets[filled])
+        _, first = np.unique(least, return_index=True)
+        again = np.ones(len(filled), dtype=bool)
+        again[first] = False
+        copy[filled[again]] = True
+    return np.flatnonzero(~copy)
+
+
+def fit_toxicity(texts: list[str], labels: np.ndarray, steps: int = 250) -> ToxicityModel:
     """Train on four fifths of the labelled texts and centre the scores on the rest.
 
-    A score of 0.5 then lies halfway, in log odds, between the highest scores of
-    clean texts and the lowest scores of toxic ones.
+    A score of 0.5 then lies, in log odds, in the middle of the cuts that part
+    clean from toxic texts with the fewest errors.  Near copies would make the
+    chance words of one text look telling, so only one of them is used.
     """
+    fresh = _without_copies(texts)
+    texts, labels = [texts[i] for i in fresh], labels[fresh]
     rest = np.arange(len(texts)) % 5 == 4
-    model = _fit([text for text, held in zip(texts, rest) if not held], labels[~rest], epochs)
+    model = _fit([text for text, held in zip(texts, rest) if not held], labels[~rest], steps)
     scores = model.score([text for text, held in zip(texts, rest) if held])
     used = scores > 0
     odds = np.log(np.maximum(scores[used], 1e-9) / np.maximum(1 - scores[used], 1e-9))
-    toxic = labels[rest][used] == 1
+    order = np.argsort(odds)
+    toxic = labels[rest][used][order] == 1
     if toxic.any() and not toxic.all():
-        middle = (np.quantile(odds[~toxic], 0.999) + np.quantile(odds[toxic], 0.01)) / 2
-        model.network.weights["bias"] -= np.float32(middle)
+        # Errors of a cut before each place: toxic texts below it and clean texts above it.
+        errors = np.append(0, np.cumsum(toxic)) + np.append(np.cumsum(~toxic[::-1])[::-1], 0)
+        best = np.flatnonzero(errors == errors.min())
+        edges = np.pad(odds[order], 1, mode="edge")
+        model.network.weights["bias"] -= np.float32((edges[best[0]] + edges[best[-1] + 1]) / 2)
     return model
 
 
-def _fit(texts: list[str], labels: np.ndarray, epochs: int, smooth: float = 1.0) -> ToxicityModel:
-    """Log odds and network weights.  A text's own words do not count towards the log odds it is trained with."""
+def _fit(texts: list[str], labels: np.ndarray, steps: int, prior: float = 5.0) -> ToxicityModel:
+    """Log odds and network weights.
+
+    ``prior`` texts of the usual mix stand behind every feature, so a rare one
+    says little.  A text's own words do not count in the log odds it is trained with.
+    """
     found = word_features(texts)
     sizes = np.diff(found.first)
     word_owner = np.repeat(np.arange(len(texts)), sizes)
     gram_owner = np.repeat(word_owner, np.diff(found.spans)) if len(word_owner) else word_owner
     grams = found.grams[found.spans[0] : found.spans[-1]] if len(word_owner) else found.grams[:0]
     buckets = 1 << BUCKET_BITS
-    toxic, total = max(int(labels.sum()), 1), len(labels)
-    clean = max(total - toxic, 1)
+    share = (labels.sum() + 1) / (len(labels) + 2)
 
     def log_odds(bad: np.ndarray, good: np.ndarray) -> np.ndarray:
-        return (np.log((bad + smooth) / (toxic + 2 * smooth)) - np.log((good + smooth) / (clean + 2 * smooth))).astype(np.float32)
+        ratio = (bad + prior * share) / (good + prior * (1 - share))
+        return np.log(ratio * (1 - share) / share).astype(np.float32)
 
     odds, trained = np.zeros((INPUTS, buckets), dtype=np.float32), []
     parts = [(found.words[:, i], word_owner) for i in range(INPUTS - 1)] + [(grams, gram_owner)]
@@ -253,7 +279,7 @@ def _fit(texts: list[str], labels: np.ndarray, epochs: int, smooth: float = 1.0)
         order = np.lexsort([-peak, owner])
         chosen = order[np.unique(owner[order], return_index=True)[1]]
         x, live = _window_inputs(inputs, starts[chosen], found.first[owner[chosen] + 1])
-        network.fit(x, live, labels[owner[chosen]].astype(np.float32), epochs)
+        network.fit(x, live, labels[owner[chosen]].astype(np.float32), steps)
     return ToxicityModel(odds, network)
 
 
