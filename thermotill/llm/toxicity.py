@@ -28,6 +28,7 @@ PREFIXES = (3, 4, 5)
 GRAM = 4
 INPUTS = 2 + len(PREFIXES)
 BUCKET_BITS = 18
+TEXTS_AT_ONCE = 250
 _SPACE = 32
 
 
@@ -203,15 +204,17 @@ def _inputs(found: WordFeatures, odds: np.ndarray) -> np.ndarray:
 
 def _without_copies(texts: list[str], looks: int = 6) -> np.ndarray:
     """Indices of texts that share none of their smallest shingle hashes, under several hash orders, with an earlier text."""
-    shingles, offsets = shingle_sets(pa.array(texts, pa.string()), 3)
-    filled = np.flatnonzero(np.diff(offsets) > 0)
+    least = np.zeros((looks, len(texts)), dtype=np.uint64)
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        shingles, offsets = shingle_sets(pa.array(texts[start : start + TEXTS_AT_ONCE], pa.string()), 3)
+        filled = np.flatnonzero(np.diff(offsets) > 0)
+        for look in range(looks if len(filled) else 0):
+            least[look, start + filled] = np.minimum.reduceat(mix(shingles + np.uint64(look + 1)), offsets[filled])
     copy = np.zeros(len(texts), dtype=bool)
-    for look in range(looks if len(filled) else 0):
-        least = np.minimum.reduceat(mix(shingles + np.uint64(look + 1)), offsets[filled])
-        _, first = np.unique(least, return_index=True)
-        again = np.ones(len(filled), dtype=bool)
-        again[first] = False
-        copy[filled[again]] = True
+    for values in least:
+        again = np.ones(len(texts), dtype=bool)
+        again[np.unique(values, return_index=True)[1]] = False
+        copy |= again & (values > 0)
     return np.flatnonzero(~copy)
 
 
@@ -226,7 +229,9 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, steps: int = 250) -> Toxi
     texts, labels = [texts[i] for i in fresh], labels[fresh]
     rest = np.arange(len(texts)) % 5 == 4
     model = _fit([text for text, held in zip(texts, rest) if not held], labels[~rest], steps)
-    scores = model.score([text for text, held in zip(texts, rest) if held])
+    kept_out = [text for text, held in zip(texts, rest) if held]
+    parts = [model.score(kept_out[i : i + TEXTS_AT_ONCE]) for i in range(0, len(kept_out), TEXTS_AT_ONCE)]
+    scores = np.concatenate([np.zeros(0), *parts])
     used = scores > 0
     odds = np.log(np.maximum(scores[used], 1e-9) / np.maximum(1 - scores[used], 1e-9))
     order = np.argsort(odds)
@@ -246,47 +251,57 @@ def _fit(texts: list[str], labels: np.ndarray, steps: int, prior: float = 5.0) -
     ``prior`` texts of the usual mix stand behind every feature, so a rare one
     says little.  A text's own words do not count in the log odds it is trained with.
     """
-    found = word_features(texts)
-    sizes = np.diff(found.first)
-    word_owner = np.repeat(np.arange(len(texts)), sizes)
-    gram_owner = np.repeat(word_owner, np.diff(found.spans)) if len(word_owner) else word_owner
-    grams = found.grams[found.spans[0] : found.spans[-1]] if len(word_owner) else found.grams[:0]
-    buckets = 1 << BUCKET_BITS
+    parts = [slice(start, start + TEXTS_AT_ONCE) for start in range(0, len(texts), TEXTS_AT_ONCE)]
+    found = [(word_features(texts[part]), labels[part] == 1) for part in parts]
+    found = [(features, toxic) for features, toxic in found if len(features.words)]
     share = (labels.sum() + 1) / (len(labels) + 2)
-
-    def log_odds(bad: np.ndarray, good: np.ndarray) -> np.ndarray:
+    buckets = 1 << BUCKET_BITS
+    seen = np.zeros((2, INPUTS, buckets), dtype=np.int32)
+    for features, toxic in found:
+        for i, (feature, owner) in enumerate(_feature_owners(features)):
+            pairs = np.unique(owner * buckets + feature)
+            for side in (0, 1):
+                seen[side, i] += np.bincount(pairs[toxic[pairs // buckets] == side] % buckets, minlength=buckets)
+
+    def log_odds(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
         ratio = (bad + prior * share) / (good + prior * (1 - share))
         return np.log(ratio * (1 - share) / share).astype(np.float32)
 
-    odds, trained = np.zeros((INPUTS, buckets), dtype=np.float32), []
-    parts = [(found.words[:, i], word_owner) for i in range(INPUTS - 1)] + [(grams, gram_owner)]
-    for i, (feature, owner) in enumerate(parts):
-        pairs = np.unique(owner.astype(np.int64) * buckets + feature)
-        bad = labels[pairs // buckets] == 1
-        with_bad = np.bincount(pairs[bad] % buckets, minlength=buckets)
-        with_good = np.bincount(pairs[~bad] % buckets, minlength=buckets)
-        odds[i] = log_odds(with_bad, with_good)
-        own = labels[owner] == 1
-        trained.append(log_odds(with_bad[feature] - own, with_good[feature] - ~own))
-    network = GatedNetwork()
-    if len(word_owner):
-        strongest = np.maximum.reduceat(trained[-1], found.spans[:-1] - found.spans[0])
-        inputs = np.column_stack([*trained[:-1], strongest]).astype(np.float32)
+    windows = []
+    for features, toxic in found:
+        columns = []
+        for i, (feature, owner) in enumerate(_feature_owners(features)):
+            own = toxic[owner]
+            columns.append(log_odds(seen[0, i][feature] - ~own, seen[1, i][feature] - own))
+        columns[-1] = np.maximum.reduceat(columns[-1], features.spans[:-1] - features.spans[0])
+        inputs = np.column_stack(columns).astype(np.float32)
         # A label tells that some window is toxic: learn from the most suspicious window of every text.
-        starts, owner = _windows(found.first)
+        starts, owner = _windows(features.first)
         evidence = np.append(inputs.sum(axis=1), np.full(WINDOW, -np.inf))
-        peak = np.max([np.where(starts + i < found.first[owner + 1], evidence[starts + i], -np.inf) for i in range(WINDOW)], axis=0)
+        ends = features.first[owner + 1]
+        peak = np.max([np.where(starts + i < ends, evidence[starts + i], -np.inf) for i in range(WINDOW)], axis=0)
         order = np.lexsort([-peak, owner])
         chosen = order[np.unique(owner[order], return_index=True)[1]]
-        x, live = _window_inputs(inputs, starts[chosen], found.first[owner[chosen] + 1])
-        network.fit(x, live, labels[owner[chosen]].astype(np.float32), steps)
-    return ToxicityModel(odds, network)
+        windows.append((*_window_inputs(inputs, starts[chosen], ends[chosen]), toxic[owner[chosen]].astype(np.float32)))
+    network = GatedNetwork()
+    if windows:
+        x, live, marks = zip(*windows)
+        network.fit(np.concatenate(x, axis=1), np.concatenate(live, axis=1), np.concatenate(marks), steps)
+    return ToxicityModel(log_odds(seen[0], seen[1]), network)
+
+
+def _feature_owners(features: WordFeatures) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each network input, the buckets that feed it and the texts they come from."""
+    owner = np.repeat(np.arange(len(features.first) - 1), np.diff(features.first))
+    for column in features.words.T:
+        yield column, owner
+    yield features.grams[features.spans[0] : features.spans[-1]], np.repeat(owner, np.diff(features.spans))
 
 
 def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
-    texts_per_label: int = 3000,
+    texts_per_label: int = 2500,
     longest: int = 10_000,
     text: str = "text",
     label: str = "toxic",
