@@ -16,13 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermotill.llm.textarrays import mix, sliced, words_of
+from thermotill.llm.textarrays import hash_filter, may_hold, mix, sliced, words_of
 
 # 1: the word counts, 0: it is ignored.
 MASKS = ("11101100101", "11010011101", "10111010011")
 SPAN = len(MASKS[0])
 CONTEXT = 32
-FILTER_BITS = 24
 TILE = 4
 PER_TILE = 2
 _SEED = "hash long, place int, size int, around binary"
@@ -65,19 +64,18 @@ def _rows(key: pa.Array, seeds: np.ndarray, at: np.ndarray, owners: np.ndarray,
 def seed_table(texts: DataFrame, key: str, text: str, wanted=None) -> DataFrame:
     """Seeds of all whole texts.
 
-    ``wanted`` is a broadcast bit filter of hashes: only seeds that pass it
+    ``wanted`` is a `hash_filter`: only seeds that pass it
     are kept, and of those the PER_TILE smallest among TILE neighbouring starts,
     which leaves several seeds on every shared passage.
     """
     rows = texts.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("body"))
 
     def seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = None if wanted is None else np.unpackbits(np.frombuffer(wanted.value, dtype=np.uint8)).view(bool)
         for batch in batches:
             for part in sliced(batch, "body"):
                 seeds, at, owners, codes, first = _seeds(part.column("body"))
-                if bits is not None:
-                    use = np.flatnonzero(bits[(seeds >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
+                if wanted is not None:
+                    use = np.flatnonzero(may_hold(wanted, seeds))
                     tile = at[use] // TILE
                     use = use[np.lexsort([seeds[use], tile])]
                     tile = at[use] // TILE
@@ -90,15 +88,6 @@ def seed_table(texts: DataFrame, key: str, text: str, wanted=None) -> DataFrame:
     return rows.mapInArrow(seeded, f"key {rows.schema['key'].dataType.simpleString()}, {_SEED}")
 
 
-def _hash_filter(seeds: DataFrame):
-    """A bit per leading-bits range of the hashes, of fixed size however many seeds there are."""
-    shift = 64 - FILTER_BITS
-    places = seeds.select(F.shiftrightunsigned("hash", shift).cast("int").alias("place")).distinct().toPandas()["place"]
-    bits = np.zeros(1 << FILTER_BITS, dtype=bool)
-    bits[places.to_numpy(np.int64)] = True
-    return seeds.sparkSession.sparkContext.broadcast(np.packbits(bits).tobytes())
-
-
 def _extended(ours: np.ndarray, theirs: np.ndarray, penalty: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words gained before and after the hit, and equal words among them, by the best-scoring ungapped extension."""
     equal = (ours == theirs) & (ours != 0)
@@ -132,7 +121,7 @@ def find_contamination(
     count as one document.
     """
     theirs = seed_table(benchmark, item, "text").checkpoint()
-    ours = seed_table(documents, key, text, _hash_filter(theirs))
+    ours = seed_table(documents, key, text, hash_filter(theirs.select("hash")))
     right = theirs.select(
         F.col("key").alias("item"), "hash", F.col("size").alias("item_size"), F.col("around").alias("item_around")
     ).distinct()

@@ -18,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermotill.llm.textarrays import mix, sliced, words_of
+from thermotill.llm.textarrays import hash_filter, may_hold, mix, sliced, words_of
 from thermotill.operators.spatial import connected_components
 from thermotill.sources.scratch import scratch_dir
 
@@ -104,30 +105,37 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_
     return (share - chance) / (1 - chance)
 
 
-def sketch_documents(documents: DataFrame, size: int, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Per document: ``n_shingles``, ``content`` (a hash of the whole set), ``registers`` and the packed ``shingles``."""
-    rows = documents.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("body"))
+def sketch_documents(rows: DataFrame, size: int, wanted: Broadcast | None = None) -> DataFrame:
+    """Sketches of the texts in ``rows`` (id, spot, body).
+
+    Gives ``n_shingles``, ``content`` (a hash of the whole set) and
+    ``registers`` of every text; with ``wanted``, a `hash_filter` over spots,
+    only texts that pass it, and also their packed ``shingles``.
+    """
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if wanted is not None:
+                batch = batch.filter(pa.array(may_hold(wanted, batch.column("spot").to_numpy())))
             for part in sliced(batch, "body"):
                 shingles, offsets = shingle_sets(part.column("body"), size)
                 table = registers(shingles, offsets)
                 sums = np.append(np.uint64(0), np.cumsum(mix(shingles), dtype=np.uint64))
                 content = mix(np.diff(sums[offsets]) + np.diff(offsets).astype(np.uint64)).view(np.int64)
-                packed = np.ascontiguousarray(shingles.view(np.uint8).reshape(-1, 8)[:, :6]).reshape(-1)
-                ends = offsets * 6
-                sets = pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(packed)]
-                )
-                rows = pa.array([row.tobytes() for row in table], pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(np.diff(offsets)), pa.array(content), rows, sets.cast(pa.binary())],
-                    ["id", "n_shingles", "content", "registers", "shingles"],
-                )
-
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(sketched, f"id {kind}, n_shingles long, content long, registers binary, shingles binary")
+                columns = {
+                    "id": part.column("id"),
+                    "n_shingles": pa.array(np.diff(offsets)),
+                    "content": pa.array(content),
+                    "registers": pa.array([row.tobytes() for row in table], pa.binary()),
+                }
+                if wanted is not None:
+                    packed = np.ascontiguousarray(shingles.view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
+                    cuts = (offsets * 6).tolist()
+                    columns["shingles"] = pa.array([packed[i:j] for i, j in zip(cuts, cuts[1:])], pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
+
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, n_shingles long, content long, registers binary"
+    return rows.mapInArrow(sketched, schema + (", shingles binary" if wanted is not None else ""))
 
 
 def _bands(texts: DataFrame) -> DataFrame:
@@ -190,20 +198,24 @@ def near_duplicates(
     """
     spark = documents.sparkSession
     folder = scratch_dir(spark, "neardup")
-    sketch_documents(documents, size, text, key).write.parquet(f"{folder}/sketches")
-    sketches = spark.read.parquet(f"{folder}/sketches")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    body = F.coalesce(F.col(text), F.lit(""))
+    rows = documents.select(F.col(key).alias("id"), F.xxhash64(key).alias("spot"), body.alias("body"))
+    sketches = written(sketch_documents(rows, size), "sketches")
     filled = sketches.where("n_shingles > 0")
-    firsts = filled.groupBy("content").agg(F.min("id").alias("id"))
-    texts = filled.join(firsts, ["content", "id"]).dropDuplicates(["content"])
-    texts.write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
-    _bands(texts).write.parquet(f"{folder}/bands")
-    bands = spark.read.parquet(f"{folder}/bands")
+    firsts = written(filled.groupBy("content").agg(F.min("id").alias("id")), "firsts")
+    bands = written(_bands(filled.join(firsts, ["content", "id"], "left_semi")).distinct(), "bands")
     shared = bands.groupBy("band").count().where("count > 1").select("band")
-    bands.join(shared, "band").write.parquet(f"{folder}/groups")
-    groups = spark.read.parquet(f"{folder}/groups")
+    groups = written(bands.join(shared, "band"), "groups")
+    # Full sets are only made, and moved, for one text of each content that shares a band.
+    partners = firsts.join(groups.select("content").distinct(), "content").select(F.xxhash64("id"))
+    texts = written(sketch_documents(rows, size, hash_filter(partners)).dropDuplicates(["content"]), "texts")
 
-    nodes = texts.select(F.col("content").alias("id"))
+    nodes = firsts.select(F.col("content").alias("id"))
     labels = nodes.withColumn("label", F.col("id"))
     links = None
     turn = 0
@@ -213,8 +225,7 @@ def near_duplicates(
             mixed = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"))
             labelled = labelled.join(mixed.where("low < high").select("band"), "band").checkpoint()
         pairs = _pivot_pairs(labelled, PIVOTS if turn else 1, turn)
-        _confirmed(pairs, texts, percent).write.parquet(f"{folder}/links/turn={turn}")
-        found = spark.read.parquet(f"{folder}/links/turn={turn}").select("a", "b")
+        found = written(_confirmed(pairs, texts, percent), f"links{turn}")
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)

@@ -13,9 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+FILTER_BITS = 24
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -128,3 +131,22 @@ def filter_texts(rows: DataFrame, accept: Callable[[list[str]], np.ndarray], tex
                 yield part.filter(pa.array(np.asarray(accept(texts), dtype=bool)))
 
     return rows.mapInArrow(filtered, rows.schema)
+
+
+def hash_filter(hashes: DataFrame) -> Broadcast:
+    """A filter of fixed size for the 64-bit hashes in the only column: one bit per range of leading bits.
+
+    `may_hold` is true for every hash in the table and false for most others;
+    with more hashes than bits it lets more of the others pass.
+    """
+    name = hashes.columns[0]
+    places = hashes.select(F.shiftrightunsigned(name, 64 - FILTER_BITS).cast("int").alias("place")).distinct().toPandas()
+    bits = np.zeros(1 << FILTER_BITS, dtype=bool)
+    bits[places["place"].to_numpy(np.int64)] = True
+    return hashes.sparkSession.sparkContext.broadcast(np.packbits(bits))
+
+
+def may_hold(packed: Broadcast, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash may be in the table that the filter was made from."""
+    spots = (hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return (packed.value[spots >> 3] >> (7 - (spots & 7)).astype(np.uint8)) & 1 == 1

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from thermotill.llm.textarrays import sliced
 
 CHUNK = 256
-MAX_STATES = 300_000
+MAX_STATES = 180_000
 _MARK = "▁"
 _HASH = np.uint64(0x9E3779B97F4A7C15)
 
@@ -101,10 +101,10 @@ class CountTransducer:
         self.mark = int(self.symbols[ord(_MARK)])
         self.symbols[ord(" ")] = self.mark
         self.width = 4 + len(self.letters)
-        self._apart: dict[tuple[str, str], bool] = {}
         self._reset()
 
     def _reset(self) -> None:
+        self._apart: dict[tuple[str, str], bool] = {}
         # A state: the unfinished suffix, and (last token, relative count) at each place in it and at its end.
         self.ids: dict[tuple, int] = {}
         self.states: list[tuple] = []

@@ -317,7 +317,8 @@ def train_toxicity(
     share = F.coalesce(*[F.when(F.col("label") == n, F.lit(texts_per_label / size)) for n, size in sizes.items()], F.lit(0.0))
     draw = F.pmod(F.xxhash64("key", F.lit("toxicity")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     bodies = documents.select(F.col(key).alias("key"), F.col(text).alias("body")).where(F.char_length("body") <= longest)
-    rows = marked.where(draw < share).join(bodies, "key").select("key", "label", "body").toPandas()
+    chosen = F.broadcast(marked.where(draw < share))  # about twice texts_per_label small rows
+    rows = bodies.join(chosen, "key").select("key", "label", "body").toPandas()
     rows = rows.sort_values(["key", "label"], kind="stable")
     return fit_toxicity(rows["body"].tolist(), rows["label"].to_numpy(np.int64))
 
