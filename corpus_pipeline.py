@@ -15,6 +15,7 @@ from thermotill.llm.decontamination import find_contamination
 from thermotill.llm.language import keep_known_languages, train_languages
 from thermotill.llm.neardup import near_duplicates
 from thermotill.llm.packing import pack_documents
+from thermotill.llm.textarrays import use_small_batches
 from thermotill.llm.toxicity import drop_toxic, train_toxicity
 from thermotill.sources.scratch import scratch_dir
 from thermotill.sources.tables import read_table
@@ -22,28 +23,33 @@ from thermotill.sources.tables import read_table
 
 def clean_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that score as toxic; the classifier learns from the labelled documents."""
+    use_small_batches(spark)
     return drop_toxic(docs, train_toxicity(docs, read_table(spark, folder, "labels")))
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those that fit no language of the corpus."""
+    use_small_batches(spark)
     return keep_known_languages(docs, train_languages(docs))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of every group of near duplicates."""
+    use_small_batches(spark)
     copies = near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
+    use_small_batches(spark)
     leaks = find_contamination(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the remaining documents into sequences of 4,096 tokens."""
+    use_small_batches(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

@@ -218,8 +218,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train_languages(
     labelled: DataFrame,
-    texts_per_language: int = 2000,
-    max_grams: int = 400_000,
+    texts_per_language: int = 1000,
+    max_grams: int = 150_000,
     tail: float = 0.001,
     slack: float = 0.5,
     text: str = "text",
@@ -255,8 +255,8 @@ def train_languages(
         .limit(max_grams)
         .toPandas()
     )
-    points = np.frombuffer(b"".join(grams["gram"]), dtype=np.uint32).reshape(-1, ORDER).astype(np.int64)
-    models = kneser_ney(languages, points, grams["lang"].to_numpy(np.int64), grams["n"].to_numpy(np.int64))
+    points = np.frombuffer(b"".join(grams["gram"]), dtype=np.int32).reshape(-1, ORDER)
+    models = kneser_ney(languages, points, grams["lang"].to_numpy(np.int32), grams["n"].to_numpy(np.int64))
     shared = labelled.sparkSession.sparkContext.broadcast(models)
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,6 +15,7 @@ from thermotill.llm.packing import pack_documents
 from thermotill.llm.quality import score_quality
 from thermotill.llm.sharding import shard_documents
 from thermotill.llm.tokencounts import count_tokens
+from thermotill.llm.textarrays import use_small_batches
 from thermotill.llm.toxicity import score_toxicity, train_toxicity
 from thermotill.llm.warc import archive_pages
 from thermotill.sources.scratch import scratch_dir
@@ -27,6 +28,11 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_table(spark, folder, name)
+
+
 def _fold(folds: int) -> Column:
     """A document's fold, from 0 to folds - 1, by the CRC-32 of its id in decimal digits."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
@@ -34,12 +40,12 @@ def _fold(folds: int) -> Column:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the item and the place."""
-    return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language; a third of the documents, marked ``held_out``, is kept from training."""
-    documents = read_table(spark, folder, "documents")
+    documents = _table(spark, folder, "documents")
     models = train_languages(documents.where(_fold(3) != 1))
     found = identify_languages(documents, models)
     return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score", "accepted")
@@ -47,42 +53,42 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of two-word shingles are at least 80 % alike."""
-    return near_duplicates(read_table(spark, folder, "documents"), size=2, percent=80)
+    return near_duplicates(_table(spark, folder, "documents"), size=2, percent=80)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
-    return extract_main_text(read_table(spark, folder, "pages"))
+    return extract_main_text(_table(spark, folder, "pages"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written to WARC archives under the session's checkpoint folder and read back."""
-    return archive_pages(read_table(spark, folder, "pages"), scratch_dir(spark, "warc"))
+    return archive_pages(_table(spark, folder, "pages"), scratch_dir(spark, "warc"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity; the labels of a fifth of the documents, marked ``held_out``, are kept from training."""
-    documents = read_table(spark, folder, "documents")
-    model = train_toxicity(documents, read_table(spark, folder, "labels").where(_fold(5) != 0))
+    documents = _table(spark, folder, "documents")
+    model = train_toxicity(documents, _table(spark, folder, "labels").where(_fold(5) != 0))
     scores = score_toxicity(documents, model)
     return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document under the multilingual piece vocabulary."""
-    return count_tokens(read_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
+    return count_tokens(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and slot among 40 equal shards, and its shard once there are 41."""
-    return shard_documents(read_table(spark, folder, "documents"), [1.0] * SHARDS)
+    return shard_documents(_table(spark, folder, "documents"), [1.0] * SHARDS)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces packed into sequences of 4,096 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+    return pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document."""
-    return score_quality(read_table(spark, folder, "documents"))
+    return score_quality(_table(spark, folder, "documents"))

@@ -14,10 +14,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+ROWS_PER_BATCH = 1000
 FILTER_BITS = 24
 
 _SPACE = np.zeros(256, dtype=bool)
@@ -30,6 +31,11 @@ _powers = np.ones(1, dtype=np.uint64)
 _inverses = np.ones(1, dtype=np.uint64)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Let the session pass fewer rows at a time to Python: whole texts are far longer than ordinary values."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values (the splitmix64 finalizer); equal inputs stay equal."""
     x = x ^ (x >> np.uint64(30))
