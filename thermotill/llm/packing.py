@@ -26,7 +26,7 @@ from thermotill.llm.sharding import with_slots
 from thermotill.llm.textarrays import sliced
 from thermotill.sources.scratch import scratch_dir
 
-CACHED_WORDS = 250_000
+CACHED_WORDS = 150_000
 RANK_BLOCKS = 256
 
 
