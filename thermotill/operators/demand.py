@@ -93,9 +93,11 @@ def restaurant_day_temperatures(receipts: DataFrame, weather: DataFrame, year: i
     g = r.groupBy(*keys, *CELL_DAY).agg(F.count(F.lit(1)).alias("n"))
     j = _with_temperature(g, weather, year)
     has_t = F.col("t").isNotNull()
+    mean = _sum_where(has_t, F.col("n") * F.col("t")) / _sum_where(has_t, F.col("n"))
+    # Equal temperatures keep their exact value: a weighted mean would differ in the last bit from day to day.
     return j.groupBy(*keys, "day").agg(
         F.sum("n").cast("bigint").alias("receipts"),
-        (_sum_where(has_t, F.col("n") * F.col("t")) / _sum_where(has_t, F.col("n"))).alias("t"),
+        F.when(F.min("t") == F.max("t"), F.min("t")).otherwise(mean).alias("t"),
     )
 
 
@@ -121,9 +123,11 @@ def temperature_demand_correlation(receipts: DataFrame, weather: DataFrame, year
         F.covar_pop("t", y).alias("cxy"),
         F.var_pop("t").alias("vx"),
         F.var_pop(y).alias("vy"),
+        (F.min("t") < F.max("t")).alias("x_varies"),
+        (F.min(y) < F.max(y)).alias("y_varies"),
     )
     # Built from population moments behind a guard: Spark's corr raises on zero variance under ANSI mode.
-    ok = (F.col("days") >= 3) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    ok = (F.col("days") >= 3) & F.col("x_varies") & F.col("y_varies")
     r = F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy"))
     return out.select("id", "days", F.when(ok, r).alias("correlation"))
 
@@ -137,9 +141,9 @@ def demand_temperature_regression(receipts: DataFrame, weather: DataFrame, year:
         F.regr_slope(y, "t").alias("slope"),
         F.regr_intercept(y, "t").alias("intercept"),
         F.regr_r2(y, "t").alias("r2"),
-        F.var_pop("t").alias("vx"),
+        (F.min("t") < F.max("t")).alias("x_varies"),
     )
-    ok = (F.col("n") >= 3) & (F.col("vx") > 0)
+    ok = (F.col("n") >= 3) & F.col("x_varies")
     return out.select(
         "franchise_id", "n", *[F.when(ok, F.col(c)).alias(c) for c in ("slope", "intercept", "r2")]
     )

@@ -16,10 +16,6 @@ from thermotill.functions.geo import geohash_bits, geohash_indexes, haversine_km
 from thermotill.functions.sqltext import geohash_index_sql, geohash_sql, haversine_sql
 from thermotill.operators.enrich import RESTAURANT_COLUMNS, drop_missing_coordinates
 from thermotill.operators.weather import usable_readings
-from thermotill.sources.layout import spread
-
-# Largest number of distinct cells that may be broadcast as a lookup set.
-MAX_BROADCAST_CELLS = 1 << 20
 
 
 def geohash_cells(restaurants: DataFrame, precisions: Sequence[int] = (3, 4, 5)) -> DataFrame:
@@ -31,11 +27,6 @@ def geohash_cells(restaurants: DataFrame, precisions: Sequence[int] = (3, 4, 5))
     )
 
 
-def _cell_set(cells: DataFrame, precision: int) -> DataFrame:
-    distinct = cells.select("geohash").distinct()
-    return F.broadcast(distinct) if 32**precision <= MAX_BROADCAST_CELLS else distinct
-
-
 def geohash_enrichment(restaurants: DataFrame, weather: DataFrame, precision: int = 4) -> DataFrame:
     """Left-join restaurants with coordinates to every reading of the same geohash cell.
 
@@ -44,16 +35,17 @@ def geohash_enrichment(restaurants: DataFrame, weather: DataFrame, precision: in
 
     The left join is planned as an inner join plus the unmatched restaurants:
     the inner join lets adaptive execution split a hot cell on either side,
-    and the unmatched rows come from an anti-join against the set of weather
-    cells, whose size is bounded by the number of cells at this precision
-    (32^precision), so it is broadcast when that bound is small.
+    and the unmatched rows come from an anti-join against the distinct weather
+    cells, listed from the coordinates alone.  A reading meets every restaurant
+    of its cell, so the short readings are dealt out evenly before they multiply.
     """
     r = with_geohash(drop_missing_coordinates(restaurants.select(*RESTAURANT_COLUMNS)), precision)
     w = with_geohash(drop_missing_coordinates(weather.select("lat", "lng", "avg_tmpr_c", "wthr_date")), precision)
-    w = spread(w.select("geohash", "avg_tmpr_c", "wthr_date"))
+    cells = w.select("geohash").distinct()
+    w = w.select("geohash", "avg_tmpr_c", "wthr_date").repartition(weather.sparkSession.sparkContext.defaultParallelism)
     columns = (*RESTAURANT_COLUMNS, "geohash", "avg_tmpr_c", "wthr_date")
     matched = r.join(w, "geohash", "inner").select(*columns)
-    unmatched = r.join(_cell_set(w, precision), "geohash", "left_anti").select(
+    unmatched = r.join(cells, "geohash", "left_anti").select(
         *RESTAURANT_COLUMNS,
         "geohash",
         F.lit(None).cast("double").alias("avg_tmpr_c"),

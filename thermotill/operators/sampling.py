@@ -6,7 +6,8 @@ a count and never gather a group's values in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermotill.functions.orders import items_count, order_size
@@ -56,13 +57,27 @@ def approx_heavy_restaurants(receipts: DataFrame, min_share: float = 0.01) -> Da
     )
 
 
+def _row_draw(rows: DataFrame, seed: int) -> Column:
+    """A pseudo-random number in [0, 1) per row that depends only on the seed and the row's place in its file.
+
+    How the files are split into tasks does not matter.  Rows that do not come
+    from files are told apart by their values.
+    """
+    try:
+        rows.select("_metadata.row_index")
+        place = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    except AnalysisException:
+        place = [F.col(name) for name in rows.columns]
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *place), 11) / F.lit(float(1 << 53))
+
+
 def sampled_size_share_by_country(receipts: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
     """Each country's order-size mix estimated from a Bernoulli sample of receipts.
 
     Every row enters the sample independently with probability ``fraction``;
     the same seed over the same input gives the same sample.
     """
-    s = receipts.select("country", "total_cost").sample(withReplacement=False, fraction=fraction, seed=seed)
+    s = receipts.where(_row_draw(receipts, seed) < fraction).select("country", "total_cost")
     g = s.groupBy("country", order_size(items_count("total_cost")).alias("order_size")).agg(
         F.count(F.lit(1)).alias("sampled")
     )
@@ -78,7 +93,7 @@ def stratified_receipt_sample(receipts: DataFrame, k: int = 50, seed: int = 7) -
     first ``k`` kept; Spark applies the limit per task before the shuffle, so
     the busiest restaurant sends at most ``k`` rows per task.
     """
-    keyed = receipts.select(*SAMPLE_COLUMNS).withColumn("__key", F.rand(seed))
+    keyed = receipts.select(*SAMPLE_COLUMNS, _row_draw(receipts, seed).alias("__key"))
     order = Window.partitionBy("id").orderBy("__key")
     ranked = keyed.withColumn("sample_rank", F.row_number().over(order)).where(F.col("sample_rank") <= k)
     return ranked.select(*SAMPLE_COLUMNS, F.col("sample_rank").cast("int").alias("sample_rank"))

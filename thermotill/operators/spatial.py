@@ -133,6 +133,16 @@ def nearest_weather_station(restaurants: DataFrame, weather: DataFrame, radii_km
         pending = pending.join(found.select(*keys), list(keys), "left_anti").checkpoint()
         if pending.isEmpty():
             break
+    # A location with a NaN coordinate is equally far (NaN) from every station: the tie rule decides.
+    first = stations.agg(F.min(F.struct("station_lat", "station_lng"))).scalar()
+    settled.append(
+        pending.select(
+            *keys,
+            first["station_lat"].alias("station_lat"),
+            first["station_lng"].alias("station_lng"),
+            F.lit(float("nan")).alias("distance_km"),
+        ).where(F.col("station_lat").isNotNull())
+    )
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)

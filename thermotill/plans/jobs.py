@@ -39,7 +39,7 @@ def run_batch_job(
 
 def read_profile_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the batch job's CSV output with the profile schema."""
-    return spark.read.schema(PROFILE_SCHEMA).option("header", True).csv(path)
+    return spark.read.schema(PROFILE_SCHEMA).option("header", True).option("multiLine", True).csv(path)
 
 
 def export_partitioned(df: DataFrame, path: str, by: Sequence[str] = PARTITION_COLUMNS) -> None:

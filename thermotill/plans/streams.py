@@ -18,7 +18,6 @@ from thermotill.sources.tables import read_table
 from thermotill.streaming import jobs
 from thermotill.streaming.io import await_query, read_keyed_table, read_table_stream, start_append, start_keyed
 
-TIMEOUT_S = 1800.0
 FEED_COLUMNS = tuple(f.name for f in PROFILE_FEED_SCHEMA.fields)
 
 
@@ -36,7 +35,7 @@ def _weather_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def _keyed(spark: SparkSession, updates: DataFrame, label: str) -> str:
     base = scratch_dir(spark, label)
-    await_query(start_keyed(updates, f"{base}/table", f"{base}/checkpoint", available_now=True), TIMEOUT_S)
+    await_query(start_keyed(updates, f"{base}/table", f"{base}/checkpoint", available_now=True))
     return f"{base}/table"
 
 
@@ -44,7 +43,7 @@ def stream_promo_flag(spark: SparkSession, tables: str) -> DataFrame:
     """The profile feed streamed through the promotion flag into headerless CSV, read back."""
     target = f"{scratch_dir(spark, 'promo')}/out"
     query = jobs.start_promo_stream(spark, "", target, feed=_feed(spark, tables), available_now=True)
-    await_query(query, TIMEOUT_S)
+    await_query(query)
     return jobs.read_promo_output(spark, target)
 
 
@@ -55,7 +54,7 @@ def stream_order_profile(spark: SparkSession, tables: str) -> DataFrame:
     query = jobs.start_order_profile_stream(
         _receipts(spark, tables), weather, f"{base}/table", f"{base}/checkpoint", available_now=True
     )
-    await_query(query, TIMEOUT_S)
+    await_query(query)
     return jobs.read_order_profile(spark, f"{base}/table")
 
 
@@ -83,7 +82,7 @@ def stream_feed_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     query = jobs.start_feed_quarantine_stream(
         _feed(spark, tables), f"{base}/valid", f"{base}/quarantine", f"{base}/checkpoint", available_now=True
     )
-    await_query(query, TIMEOUT_S)
+    await_query(query)
     return jobs.read_feed_quarantine(spark, f"{base}/valid", f"{base}/quarantine")
 
 
@@ -125,5 +124,5 @@ def stream_enriched_receipts(spark: SparkSession, tables: str) -> DataFrame:
     base = scratch_dir(spark, "enriched")
     weather = read_table(spark, tables, "weather")
     stream = jobs.enriched_receipt_stream(_receipts(spark, tables), weather)
-    await_query(start_append(stream, f"{base}/out", f"{base}/checkpoint", available_now=True), TIMEOUT_S)
+    await_query(start_append(stream, f"{base}/out", f"{base}/checkpoint", available_now=True))
     return spark.read.parquet(f"{base}/out")

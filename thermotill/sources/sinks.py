@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 
 # CSV writer options that keep text exactly as it is (the writer trims spaces by default).
-CSV_VERBATIM = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Files with line breaks inside text cannot be split when read, so each holds a bounded number of rows.
+CSV_VERBATIM = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxRecordsPerFile": "1000000"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 
 # CSV reader options that keep a quoted empty string apart from a missing value:
 # the null token is a character that never occurs in text, so only an unquoted
-# empty field reads as null.
-CSV_READ_EXACT = {"nullValue": "\u0000", "emptyValue": ""}
+# empty field reads as null.  Quoted text may hold line breaks, so a file is read
+# as a whole; the writers bound the rows of a file.
+CSV_READ_EXACT = {"nullValue": "\u0000", "emptyValue": "", "multiLine": "true"}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -36,7 +37,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = N
     Without ``schema`` the types are inferred from the values, which costs an
     extra pass over the files; pass a schema for large inputs.
     """
-    reader = spark.read.option("header", True)
+    reader = spark.read.option("header", True).option("multiLine", True)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 

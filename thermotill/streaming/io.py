@@ -57,10 +57,10 @@ def read_table_stream(
     return read_stream(spark, pattern, schema, max_files_per_trigger=max_files_per_trigger)
 
 
-def await_query(query: StreamingQuery, timeout_s: float) -> None:
-    """Wait for a query to finish; raise its failure, or stop it and raise on timeout."""
+def await_query(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for a query to finish and raise its failure; with a timeout, stop it and raise once that has passed."""
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is not None and not finished:
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish within {timeout_s} s")
     error = query.exception()

@@ -79,7 +79,7 @@ def start_promo_stream(
 
 def read_promo_output(spark: SparkSession, target: str) -> DataFrame:
     """The promotion stream's output folder as a batch DataFrame with its 23 columns."""
-    return spark.read.schema(PROMO_OUTPUT_SCHEMA).option("header", False).options(**CSV_READ_EXACT).csv(target)
+    return spark.read.schema(PROMO_OUTPUT_SCHEMA).option("header", False).options(**CSV_READ_EXACT, lineSep="\n").csv(target)
 
 
 # Order profile kept current from the receipt stream.
