@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from thermotill.llm.textarrays import sliced
 
 CHUNK = 256
-MAX_STATES = 150_000
+MAX_STATES = 350_000
 _MARK = "▁"
 _HASH = np.uint64(0x9E3779B97F4A7C15)
 
