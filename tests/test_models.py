@@ -12,17 +12,28 @@ from thermotill.operators.spatial import restaurant_location_clusters
 def test_forecast_beats_naive_baseline_on_held_out_days(spark, tables_small):
     receipts = spark.read.parquet(os.path.join(tables_small, "receipts.parquet"))
     weather = spark.read.parquet(os.path.join(tables_small, "weather.parquet"))
-    out = daily_receipt_forecast(receipts, weather)
-    held = out.where(F.col("split") == "forecast")
-    assert held.count() > 0
-    err = held.agg(
-        F.avg(F.abs(F.col("predicted") - F.col("receipts"))).alias("model"),
-        F.avg(F.abs(F.col("baseline") - F.col("receipts"))).alias("naive"),
+    known = receipts.where("date_time < TIMESTAMP_NTZ '2023-01-04'")
+    out = daily_receipt_forecast(known, weather.where("wthr_date < DATE '2023-01-04'"), horizon_days=28)
+    ids = known.where("id IS NOT NULL").select("id").distinct().count()
+    assert out.count() == out.select("id", "day").distinct().count() == 28 * ids
+    assert out.where("day < DATE '2023-01-04' OR day > DATE '2023-01-31' OR predicted < 0").count() == 0
+    actual = receipts.groupBy("id", F.to_date("date_time").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    met = out.join(actual, ["id", "day"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    err = met.agg(
+        F.avg((F.col("predicted") - F.col("n")) ** 2).alias("model"),
+        F.avg((F.col("baseline") - F.col("n")) ** 2).alias("naive"),
     ).first()
     assert err.model < err.naive
-    assert out.where(F.col("predicted") < 0).count() == 0
-    days = receipts.where("year(date_time) = 2022").select("id", F.to_date("date_time").alias("d")).distinct().count()
-    assert out.count() == days
+
+
+def test_forecast_of_short_and_empty_histories(spark, tables_small):
+    receipts = spark.read.parquet(os.path.join(tables_small, "receipts.parquet"))
+    weather = spark.read.parquet(os.path.join(tables_small, "weather.parquet"))
+    week = receipts.where("date_time >= TIMESTAMP_NTZ '2022-03-01' AND date_time < TIMESTAMP_NTZ '2022-03-08'")
+    out = daily_receipt_forecast(week, weather)
+    assert out.count() == 14 * week.where("id IS NOT NULL").select("id").distinct().count()
+    assert out.where("predicted <> baseline").count() == 0
+    assert daily_receipt_forecast(receipts.where("false"), weather).count() == 0
 
 
 def _sse(rows, centres):

@@ -21,18 +21,18 @@ from thermotill.operators.weather import WARM_C, cell_day_temperature
 CELL_DAY = ("day", "clat", "clng")
 
 
-def _receipt_cells(receipts: DataFrame, year: int) -> DataFrame:
-    r = filter_year(receipts, "date_time", year)
+def _receipt_cells(receipts: DataFrame, year: int | None) -> DataFrame:
+    r = receipts if year is None else filter_year(receipts, "date_time", year)
     return r.withColumns({"day": F.to_date("date_time"), "clat": snap("lat"), "clng": snap("lng")})
 
 
-def _temperatures(weather: DataFrame, year: int) -> DataFrame:
+def _temperatures(weather: DataFrame, year: int | None) -> DataFrame:
     return cell_day_temperature(weather, year).select(
         F.col("wthr_date").alias("day"), F.col("lat").alias("clat"), F.col("lng").alias("clng"), F.col("avg_tmpr_c").alias("t")
     )
 
 
-def _with_temperature(grouped: DataFrame, weather: DataFrame, year: int, how: str = "left") -> DataFrame:
+def _with_temperature(grouped: DataFrame, weather: DataFrame, year: int | None, how: str = "left") -> DataFrame:
     return grouped.join(_temperatures(weather, year), list(CELL_DAY), how)
 
 
@@ -87,8 +87,10 @@ def order_size_mix_by_temperature_band(receipts: DataFrame, weather: DataFrame,
     return out.withColumn("share", F.col("receipts") / F.sum("receipts").over(Window.partitionBy("band")))
 
 
-def restaurant_day_temperatures(receipts: DataFrame, weather: DataFrame, year: int = DEFAULT_YEAR, keys: tuple[str, ...] = ("id",)) -> DataFrame:
-    """Per restaurant-day of ``year``: ``receipts`` and ``t``, the mean of its receipts' temperatures (null if none)."""
+def restaurant_day_temperatures(
+    receipts: DataFrame, weather: DataFrame, year: int | None = DEFAULT_YEAR, keys: tuple[str, ...] = ("id",)
+) -> DataFrame:
+    """Per restaurant-day of ``year`` (None: of all years): ``receipts`` and ``t``, the mean of its receipts' temperatures (null if none)."""
     r = _receipt_cells(receipts, year)
     g = r.groupBy(*keys, *CELL_DAY).agg(F.count(F.lit(1)).alias("n"))
     j = _with_temperature(g, weather, year)
