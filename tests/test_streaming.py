@@ -39,6 +39,28 @@ def test_order_profile_stream_independent_of_batches(spark, tables_odd):
     assert _same(jobs.read_order_profile(spark, f"{base}/t"), batch)
 
 
+def test_hot_restaurant_alerts_come_once(spark):
+    hour = dt.datetime(2022, 3, 1, 12)
+    # Made-up receipts for the test: restaurant 1 and one without id reach the threshold, restaurant 2 does not.
+    def deliver(folder, number, ids):
+        rows = [(i, "FR", f"City {number}", f"r{number}-{k}", hour + dt.timedelta(minutes=k)) for k, i in enumerate(ids)]
+        spark.createDataFrame(rows, "id long, country string, city string, receipt_id string, date_time timestamp_ntz").coalesce(
+            1
+        ).write.mode("append").parquet(folder)
+
+    base = tempfile.mkdtemp(prefix="thermotill-stream-")
+    source = f"{base}/receipts.parquet"
+    for number, ids in enumerate([[1, 1, 2], [1, None, None, None], [1, 1, 2]]):
+        deliver(source, number, ids)
+        stream = read_table_stream(spark, base, "receipts", RECEIPT_SCHEMA, max_files_per_trigger=1)
+        query = jobs.start_hot_restaurant_stream(stream, f"{base}/n", f"{base}/a", f"{base}/c", 3, available_now=True)
+        await_query(query, 600)
+    sent = spark.read.parquet(f"{base}/a")
+    assert sorted((r.id or 0, r.receipts, r.batch) for r in sent.collect()) == [(0, 3, 1), (1, 3, 1)]
+    final = jobs.read_hot_restaurant_alerts(spark, f"{base}/n", f"{base}/a").collect()
+    assert sorted((r.id or 0, r.receipts, r.city) for r in final) == [(0, 3, "City 1"), (1, 5, "City 0")]
+
+
 def test_copy_counts_independent_of_batches(spark, tables_odd):
     folder = _split_copy(spark, tables_odd, "profile_feed", 5)
     base = tempfile.mkdtemp(prefix="thermotill-stream-")

@@ -100,8 +100,10 @@ def stream_city_sliding_revenue(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_hot_restaurant_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """Restaurants with five or more receipts in a clock hour, from the receipt stream."""
-    table = _keyed(spark, jobs.hot_restaurant_updates(_receipts(spark, tables)), "hot")
-    return jobs.read_hot_restaurant_alerts(spark, table)
+    base = scratch_dir(spark, "hot")
+    outputs = f"{base}/counts", f"{base}/alerts"
+    await_query(jobs.start_hot_restaurant_stream(_receipts(spark, tables), *outputs, f"{base}/checkpoint", available_now=True))
+    return jobs.read_hot_restaurant_alerts(spark, *outputs)
 
 
 def stream_service_sessions(spark: SparkSession, tables: str) -> DataFrame:

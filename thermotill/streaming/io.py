@@ -68,11 +68,14 @@ def await_query(query: StreamingQuery, timeout_s: float | None = None) -> None:
         raise RuntimeError(f"stream {query.name or query.id} failed: {error}")
 
 
-def keyed_table_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that records each batch's changed keys under ``path``."""
+def keyed_table_writer(
+    path: str, finish: Callable[[DataFrame], DataFrame] | None = None
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that records each batch's changed keys, passed through ``finish``, under ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+        rows = finish(batch) if finish else batch
+        rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
 
     return write
 
@@ -85,15 +88,31 @@ def read_keyed_table(spark: SparkSession, path: str, keys: Sequence[str], values
 
 
 def start_keyed(
-    df: DataFrame, table: str, checkpoint: str, name: str | None = None, available_now: bool = False
+    df: DataFrame,
+    table: str,
+    checkpoint: str,
+    name: str | None = None,
+    available_now: bool = False,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+) -> StreamingQuery:
+    """Start an update-mode aggregation that maintains the keyed table at ``table``; ``finish`` shapes each batch's rows."""
+    return start_updates(df, keyed_table_writer(table, finish), checkpoint, name, available_now)
+
+
+def start_updates(
+    df: DataFrame,
+    write: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    name: str | None = None,
+    available_now: bool = False,
 ) -> StreamingQuery:
-    """Start an update-mode aggregation that maintains the keyed table at ``table``."""
+    """Start an update-mode aggregation whose changed keys go to ``write`` with the batch's number."""
     writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.foreachBatch(keyed_table_writer(table)).start()
+    return writer.foreachBatch(write).start()
 
 
 def start_append(

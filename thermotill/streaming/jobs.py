@@ -34,7 +34,14 @@ from thermotill.operators.weather import WEATHER_COLUMNS, cell_day_temperature,
 from thermotill.schemas import PROFILE_FEED_SCHEMA, PROMO_OUTPUT_SCHEMA
 from thermotill.sources.sinks import CSV_VERBATIM
 from thermotill.sources.tables import CSV_READ_EXACT
-from thermotill.streaming.io import read_keyed_table, read_stream, start_append, start_keyed
+from thermotill.streaming.io import (
+    keyed_table_writer,
+    read_keyed_table,
+    read_stream,
+    start_append,
+    start_keyed,
+    start_updates,
+)
 
 FEED_COLUMNS = tuple(f.name for f in PROFILE_FEED_SCHEMA.fields)
 
@@ -85,41 +92,45 @@ def read_promo_output(spark: SparkSession, target: str) -> DataFrame:
 # Order profile kept current from the receipt stream.
 
 
-def order_profile_updates(receipts: DataFrame, weather: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Streaming aggregation of the order profile: receipts meet static readings of their cell and day.
-
-    Readings are reduced to one row per cell, day and temperature with their
-    multiplicity, so each receipt meets each distinct temperature once and
-    counts as many pairs as there are readings.
-    """
+def order_size_updates(receipts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Streaming counts of each order size per restaurant and day; coordinates are those of the weather cell."""
     r = prepare_receipts(receipts.select(*RESTAURANT_COLUMNS, "total_cost", "date_time"), year)
     r = drop_missing_coordinates(r).withColumn("order_size", order_size(items_count("total_cost")))
-    w = prepare_weather(weather.select("lat", "lng", "avg_tmpr_c", "wthr_date"), year)
-    readings = filter_warmer_than(drop_missing_coordinates(w)).groupBy(
-        F.col("weather_date").alias("restaurant_date"), "lat", "lng", "avg_tmpr_c"
-    ).agg(F.count(F.lit(1)).alias("readings"))
-    joined = r.join(_materialized(readings), ["restaurant_date", "lat", "lng"], "inner").withColumnRenamed("restaurant_date", "date")
-    counts = [
-        F.sum(F.when(F.col("order_size") == F.lit(label), F.col("readings")).otherwise(F.lit(0))).cast("bigint").alias(name)
-        for label, name in SIZE_COUNT_COLUMNS.items()
-    ]
-    return joined.groupBy(*RESTAURANT_COLUMNS, "date", "avg_tmpr_c").agg(*counts)
+    counts = [F.count_if(F.col("order_size") == F.lit(label)).alias(name) for label, name in SIZE_COUNT_COLUMNS.items()]
+    return r.groupBy(*RESTAURANT_COLUMNS, F.col("restaurant_date").alias("date")).agg(*counts)
 
 
 def start_order_profile_stream(
     receipts: DataFrame, weather: DataFrame, table: str, checkpoint: str, year: int = DEFAULT_YEAR, available_now: bool = False
 ) -> StreamingQuery:
-    """Keep the order profile of ``year`` current in a table keyed by restaurant, day and temperature."""
-    return start_keyed(order_profile_updates(receipts, weather, year), table, checkpoint, available_now=available_now)
+    """Keep the order profile of ``year`` current in a table keyed by restaurant, day and temperature.
+
+    The stream only counts receipts.  Each batch joins the restaurant-days it
+    changed with the readings of their cell, reduced to one row per temperature
+    with its multiplicity; a restaurant-day's counts are multiplied by that.
+    """
+    w = prepare_weather(weather.select("lat", "lng", "avg_tmpr_c", "wthr_date"), year)
+    readings = _materialized(
+        filter_warmer_than(drop_missing_coordinates(w))
+        .groupBy(F.col("weather_date").alias("date"), "lat", "lng", "avg_tmpr_c")
+        .agg(F.count(F.lit(1)).alias("readings"))
+    )
+
+    def profile(changed: DataFrame) -> DataFrame:
+        pairs = changed.join(readings, ["date", "lat", "lng"])
+        counted = pairs.withColumns({name: F.col(name) * F.col("readings") for name in SIZE_COUNT_COLUMNS.values()})
+        popular = most_popular("tiny_orders", "small_orders", "medium_orders", "large_orders")
+        return counted.withColumn("most_popular_order_type", popular).select(*PROFILE_COLUMNS)
+
+    updates = order_size_updates(receipts, year)
+    return start_keyed(updates, table, checkpoint, available_now=available_now, finish=profile)
 
 
 def read_order_profile(spark: SparkSession, table: str) -> DataFrame:
     """The current order profile from its keyed table."""
     keys = (*RESTAURANT_COLUMNS, "date", "avg_tmpr_c")
-    current = read_keyed_table(spark, table, keys, tuple(SIZE_COUNT_COLUMNS.values()))
-    return current.withColumn(
-        "most_popular_order_type", most_popular("tiny_orders", "small_orders", "medium_orders", "large_orders")
-    ).select(*PROFILE_COLUMNS)
+    values = (*SIZE_COUNT_COLUMNS.values(), "most_popular_order_type")
+    return read_keyed_table(spark, table, keys, values).select(*PROFILE_COLUMNS)
 
 
 # Copy counting: re-delivered rows collapse to one row with the number of arrivals.
@@ -243,10 +254,37 @@ def hot_restaurant_updates(receipts: DataFrame) -> DataFrame:
     return g.select("id", F.col("w.start").alias("window_start"), "receipts", "country", "city")
 
 
-def read_hot_restaurant_alerts(spark: SparkSession, table: str, threshold: int = 5) -> DataFrame:
-    """One alert per restaurant and hour whose receipts reached ``threshold``."""
-    current = read_keyed_table(spark, table, ("id", "window_start"), ("receipts", "country", "city"))
-    return current.where(F.col("receipts") >= threshold)
+def start_hot_restaurant_stream(
+    receipts: DataFrame, counts: str, alerts: str, checkpoint: str, threshold: int = 5, available_now: bool = False
+) -> StreamingQuery:
+    """Append one alert to ``alerts`` when a restaurant's receipts of a clock hour reach ``threshold``.
+
+    The current counts are kept in the keyed table ``counts``.  A restaurant-hour
+    that an earlier batch has alerted on is not alerted on again; a batch that is
+    repeated after a failure replaces its own alerts.
+    """
+    record = keyed_table_writer(counts)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        record(batch, batch_id)
+        spark = batch.sparkSession
+        hot = spark.read.parquet(f"{counts}/batch={batch_id}").where(F.col("receipts") >= threshold)
+        if batch_id > 0:
+            past = spark.read.parquet(alerts).where(F.col("batch") < batch_id)
+            past = past.select(F.col("id").alias("past_id"), F.col("window_start").alias("past_start"))
+            again = F.col("id").eqNullSafe(F.col("past_id")) & (F.col("window_start") == F.col("past_start"))
+            hot = hot.join(past, again, "left_anti")
+        hot.write.mode("overwrite").parquet(f"{alerts}/batch={batch_id}")
+
+    return start_updates(hot_restaurant_updates(receipts), write, checkpoint, available_now=available_now)
+
+
+def read_hot_restaurant_alerts(spark: SparkSession, counts: str, alerts: str) -> DataFrame:
+    """Every alert with the current receipts, country and city of its restaurant and hour."""
+    current = read_keyed_table(spark, counts, ("id", "window_start"), ("receipts", "country", "city"))
+    sent = spark.read.parquet(alerts).select(F.col("id").alias("sent_id"), F.col("window_start").alias("sent_start"))
+    same = F.col("id").eqNullSafe(F.col("sent_id")) & (F.col("window_start") == F.col("sent_start"))
+    return current.join(sent, same).select(*current.columns)
 
 
 def receipt_time_updates(receipts: DataFrame) -> DataFrame:
