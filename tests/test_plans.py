@@ -2,7 +2,9 @@
 
 import pytest
 
+from thermotill.operators import geohash, quality, weather
 from thermotill.plans import reports
+from thermotill.sources.tables import read_table
 
 BATCH_REPORTS = [
     name for name in dir(reports)
@@ -25,6 +27,21 @@ def test_no_python_and_no_pairwise_joins(spark, tables_small, name):
         assert node not in plan, f"{name} uses {node}"
 
 
+def test_plans_behind_written_reports(spark, tables_small):
+    """These reports return tables read back from their outputs, so the plans that fill the outputs are checked here."""
+    restaurants, readings, receipts, feed = (
+        read_table(spark, tables_small, name) for name in ("restaurants", "weather", "receipts", "profile_feed")
+    )
+    for rows in (
+        geohash.geohash_enrichment(restaurants, readings),
+        weather.weather_quarantine(readings),
+        quality.validate_receipts(receipts),
+        quality.validate_feed(feed),
+    ):
+        for node in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
+            assert node not in _plan(rows)
+
+
 def test_profile_scan_is_pruned_and_filtered(spark, tables_small):
     plan = _plan(reports.batch_order_profile(spark, tables_small))
     receipt_scan = [line for line in plan.splitlines() if "receipts.parquet" in line][0]

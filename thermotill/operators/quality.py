@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,17 +52,20 @@ def validate_receipts(receipts: DataFrame, year: int = DEFAULT_YEAR) -> DataFram
     return with_reasons(receipts.select(*RECEIPT_COLUMNS), receipt_checks(year))
 
 
-def receipt_quarantine(receipts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Per receipt row: ``receipt_id``, ``id``, the failed checks and ``valid``."""
-    return validate_receipts(receipts, year).select("receipt_id", "id", "reasons", "valid")
-
-
 def split_valid(checked: DataFrame, valid_path: str, quarantine_path: str, reasons_column: str = "reasons") -> None:
     """Write valid rows (without the check columns) and quarantined rows (with reasons) to two Parquet folders."""
     checked.where("valid").drop(reasons_column, "valid").write.mode("overwrite").parquet(valid_path)
     checked.where("NOT valid").drop("valid").write.mode("overwrite").parquet(quarantine_path)
 
 
+def read_split(spark: SparkSession, valid_path: str, quarantine_path: str, reasons_column: str = "reasons") -> DataFrame:
+    """Both outputs of ``split_valid`` as one table, with ``valid`` and the reasons (none for valid rows)."""
+    bad = spark.read.parquet(quarantine_path)
+    none = F.array().cast(bad.schema[reasons_column].dataType)
+    good = spark.read.parquet(valid_path).withColumn(reasons_column, none)
+    return good.withColumn("valid", F.lit(True)).unionByName(bad.withColumn("valid", F.lit(False)))
+
+
 def resolve_versions(df: DataFrame, key: str, columns: Sequence[str], attributes: Sequence[str]) -> DataFrame:
     """One row per ``key``: rows, distinct versions, a conflict flag and the attribute values all versions share.
 
@@ -72,7 +75,7 @@ def resolve_versions(df: DataFrame, key: str, columns: Sequence[str], attributes
     versions = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__rows"))
     shared = []
     for a in attributes:
-        agree = (F.count_distinct(a) + F.max(F.col(a).isNull().cast("int"))) == 1
+        agree = (F.count(a) == F.count(F.lit(1))) & (F.min(a) == F.max(a))
         shared.append(F.when(agree, F.max(a)).alias(a))
     out = versions.groupBy(key).agg(
         *shared,
@@ -170,9 +173,13 @@ def short_row() -> Column:
     return cond
 
 
-def feed_validation(feed: DataFrame) -> DataFrame:
-    """Per streamed profile row: ``id``, ``date``, ``receipt_id``, ``short``, ``failures`` and ``valid``."""
-    checked = with_reasons(feed, feed_checks(), "failures")
+def validate_feed(feed: DataFrame) -> DataFrame:
+    """Every streamed profile row with all its columns, ``failures`` and ``valid``."""
+    return with_reasons(feed, feed_checks(), "failures")
+
+
+def feed_validation(checked: DataFrame) -> DataFrame:
+    """Per checked profile row: ``id``, ``date``, ``receipt_id``, ``short``, ``failures`` and ``valid``."""
     return checked.select("id", "date", "receipt_id", short_row().alias("short"), "failures", "valid")
 
 

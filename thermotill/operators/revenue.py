@@ -71,12 +71,15 @@ def franchise_geo_rollup(receipts: DataFrame, year: int = DEFAULT_YEAR) -> DataF
     ``level`` is the number of grouped columns (3 down to 0), which tells a
     subtotal apart from a real null value.
     """
-    r = filter_year(receipts, "date_time", year)
+    # A rollup copies its input once per level, so receipts are first reduced to one row per restaurant and city.
+    r = filter_year(receipts, "date_time", year).groupBy("franchise_id", "country", "city", "id").agg(
+        F.count(F.lit(1)).alias("receipts"), F.sum("total_cost").alias("gross"), F.sum(_net()).alias("net")
+    )
     rolled = r.rollup("franchise_id", "country", "city").agg(
-        F.count(F.lit(1)).alias("receipts"),
+        F.sum("receipts").alias("receipts"),
         F.count_distinct("id").alias("restaurants"),
-        F.sum("total_cost").alias("gross"),
-        F.sum(_net()).alias("net"),
+        F.sum("gross").alias("gross"),
+        F.sum("net").alias("net"),
         F.grouping_id().alias("gid"),
     )
     level = (

@@ -2,7 +2,7 @@
 
 ``python -m thermotill batch <receipts> <weather> <output> [--year Y]`` writes
 the order profile as headed CSV, replacing the output folder.
-``python -m thermotill streaming <source> <target> [--checkpoint C]`` flags
+``python -m thermotill streaming <source> <target> [--checkpoint C] [--once]`` flags
 profile rows arriving in ``source`` and appends them to ``target``.
 ``python -m thermotill geohash <restaurants> <weather> <output>`` writes the
 geohash enrichment as Parquet partitioned by country and city.
@@ -95,6 +95,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.add_argument("source")
         parser.add_argument("target")
         parser.add_argument("--checkpoint")
+        parser.add_argument("--once", action="store_true", help="process the files present, then stop")
     else:
         parser.add_argument("first")
         parser.add_argument("weather")
@@ -103,7 +104,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     ns = parser.parse_args(args)
     session = spark or _session(mode)
     if mode == "streaming":
-        start_promo_stream(session, ns.source, ns.target, ns.checkpoint).awaitTermination()
+        start_promo_stream(session, ns.source, ns.target, ns.checkpoint, available_now=ns.once).awaitTermination()
     elif mode == "geohash":
         run_geohash_enrichment_job(session, ns.first, ns.weather, ns.output)
     else:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from thermotill.functions.sql import register_sql_functions
 from thermotill.functions.sqltext import items_sql
 from thermotill.operators import demand, enrich, forecast, geohash, profile, quality, revenue, sampling, spatial, weather
+from thermotill.plans.jobs import export_partitioned, read_partitioned
+from thermotill.sources.scratch import scratch_dir
 from thermotill.sources.tables import read_table
 
 
@@ -59,9 +61,16 @@ def geohash_cells(spark: SparkSession, tables: str) -> DataFrame:
     return geohash.geohash_cells(_restaurants(spark, tables))
 
 
+def _exported(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Write rows as Parquet partitioned by country and city, and read them back."""
+    path = f"{scratch_dir(spark, 'export')}/rows"
+    export_partitioned(rows, path)
+    return read_partitioned(spark, path, rows)
+
+
 def geohash_enrichment(spark: SparkSession, tables: str) -> DataFrame:
-    """Restaurants left-joined to every reading of their 4-character geohash cell."""
-    return geohash.geohash_enrichment(_restaurants(spark, tables), _weather(spark, tables))
+    """Restaurants left-joined to every reading of their geohash cell, written as Parquet by country and city, read back."""
+    return _exported(spark, geohash.geohash_enrichment(_restaurants(spark, tables), _weather(spark, tables)))
 
 
 def geohash_density(spark: SparkSession, tables: str) -> DataFrame:
@@ -244,14 +253,24 @@ def weather_extremes_top_k(spark: SparkSession, tables: str) -> DataFrame:
     return weather.weather_extremes_top_k(_weather(spark, tables))
 
 
+def _split(spark: SparkSession, checked: DataFrame, reasons: str) -> DataFrame:
+    """Write checked rows to a valid and a quarantine folder, and read both back."""
+    folder = scratch_dir(spark, "checked")
+    outputs = f"{folder}/valid", f"{folder}/quarantine"
+    quality.split_valid(checked, *outputs, reasons)
+    return quality.read_split(spark, *outputs, reasons)
+
+
 def weather_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Every reading with the checks it fails."""
-    return weather.weather_quarantine(_weather(spark, tables))
+    """Every reading with the checks it fails; valid and quarantined readings are written to separate outputs."""
+    checked = weather.weather_quarantine(_weather(spark, tables))
+    return _split(spark, checked, "reasons").select(*checked.columns)
 
 
 def receipt_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Every receipt with the checks it fails for the profile job."""
-    return quality.receipt_quarantine(_receipts(spark, tables))
+    """Every receipt with the checks it fails for the profile job; valid and quarantined rows are written apart."""
+    checked = quality.validate_receipts(_receipts(spark, tables))
+    return _split(spark, checked, "reasons").select("receipt_id", "id", "reasons", "valid")
 
 
 def restaurant_dedup(spark: SparkSession, tables: str) -> DataFrame:
@@ -265,8 +284,9 @@ def receipt_dedup(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def feed_validation(spark: SparkSession, tables: str) -> DataFrame:
-    """Every streamed profile row checked against the profile's rules."""
-    return quality.feed_validation(read_table(spark, tables, "profile_feed"))
+    """Every streamed profile row checked against the profile's rules; rows that fail are written to a side output."""
+    checked = quality.validate_feed(read_table(spark, tables, "profile_feed"))
+    return quality.feed_validation(_split(spark, checked, "failures"))
 
 
 def restaurant_attribute_drift(spark: SparkSession, tables: str) -> DataFrame:
@@ -325,16 +345,10 @@ def restaurant_location_clusters(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily_receipt_forecast(spark: SparkSession, tables: str) -> DataFrame:
-    """Daily receipts per restaurant, with a model forecast for the last four weeks of 2022."""
+    """Forecast receipts of every restaurant for each of the 14 days after the last receipt."""
     return forecast.daily_receipt_forecast(_receipts(spark, tables), _weather(spark, tables))
 
 
 def order_profile_parquet_export(spark: SparkSession, tables: str) -> DataFrame:
     """The 2022 order profile written as Parquet partitioned by country and city, read back."""
-    from thermotill.plans.jobs import export_partitioned, read_partitioned
-    from thermotill.sources.scratch import scratch_dir
-
-    profile_rows = batch_order_profile(spark, tables)
-    path = f"{scratch_dir(spark, 'profile-export')}/profile"
-    export_partitioned(profile_rows, path)
-    return read_partitioned(spark, path, profile_rows)
+    return _exported(spark, batch_order_profile(spark, tables))
