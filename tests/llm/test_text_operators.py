@@ -226,6 +226,16 @@ def test_near_duplicates_equal_brute_force(spark, words):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows.values())
 
 
+def test_copies_of_a_passage_that_many_longer_texts_hold_are_linked(spark, words):
+    rng = random.Random(12)
+    passage = rng.choices(words, k=80)
+    copies = [" ".join(passage), " ".join([*passage[:-8], *rng.choices(words, k=8)])]
+    longer = [" ".join([*passage, *rng.choices(words, k=32)]) for _ in range(1500)]
+    rows = near_duplicates(frame(spark, [*copies, *longer]), size=2).collect()
+    assert {r.doc_id for r in rows if not r.kept} == {1}
+    assert {r.doc_id: r.component_id for r in rows}[1] == 0
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark, words):
     rng = random.Random(9)
     items = [rng.choices(words, k=rng.randint(25, 60)) for _ in range(30)]

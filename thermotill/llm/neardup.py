@@ -7,9 +7,12 @@ keys, and texts that share a key are candidates.  A candidate pair first needs a
 high enough similarity by registers, corrected for chance collisions, and is then
 confirmed on the full shingle sets.
 
-No group of texts is ever expanded into all pairs.  In every group with a common
-key a few texts serve as pivots and the others are compared with those; rounds
-with new pivots go on between texts not yet connected until no link is found.
+Groups of texts with a common key are not expanded into all pairs.  A few texts of
+each group serve as pivots and the others are compared with those, which connects
+most copies and settles small groups.  Texts of larger groups that are still apart
+then meet over their rarest shingles: two texts that are similar enough always
+share one of those, so no link is lost, while texts with only a common passage
+rarely meet.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ BANDS = BUCKETS // BAND
 HASH_BITS = 48
 _MASK = np.uint64((1 << HASH_BITS) - 1)
 PIVOTS = 16
+COUNT_BITS = 20
 
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -186,6 +190,78 @@ def _pivot_pairs(groups: DataFrame, pivots: int, turn: int) -> DataFrame:
     return met.select(F.least("content", "head").alias("a"), F.greatest("content", "head").alias("b")).distinct()
 
 
+def _unpacked(shingles: pa.Scalar) -> np.ndarray:
+    """Shingle hashes from their packed form of 6 bytes each."""
+    packed = np.frombuffer(shingles.as_buffer(), dtype=np.uint8).reshape(-1, 6)
+    return np.pad(packed, ((0, 0), (0, 2))).view(np.uint64).ravel()
+
+
+def _shingle_counts(texts: DataFrame) -> Broadcast:
+    """In how many texts shingles occur, counted together for hashes with equal low COUNT_BITS bits."""
+    low = np.uint64((1 << COUNT_BITS) - 1)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+        for batch in batches:
+            for shingles in batch.column("shingles"):
+                np.add.at(total, (_unpacked(shingles) & low).astype(np.int64), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+
+    slots = texts.select("shingles").mapInArrow(counted, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+    counts[slots["slot"].to_numpy(np.int64)] = slots["n"].to_numpy(np.int64)
+    return texts.sparkSession.sparkContext.broadcast(counts)
+
+
+def _rare_shingle_pairs(groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """All pairs of texts with different labels that can be similar enough, found over their rarest shingles.
+
+    With the shingles of all texts in one order, two sets that share at least
+    ``need`` shingles share one that has at least ``need - 1`` others behind it
+    in both.  Any order is right; rare shingles first gives the fewest pairs.
+    """
+    members = texts.join(groups.select("content", "label").distinct(), "content").select("content", "label", "shingles")
+    counts = _shingle_counts(members)
+    low = np.uint64((1 << COUNT_BITS) - 1)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in sliced(batch, "shingles"):
+                found = []
+                for shingles in map(_unpacked, part.column("shingles")):
+                    order = np.lexsort([shingles, counts.value[(shingles & low).astype(np.int64)]])
+                    found.append(shingles[order[: len(order) - (percent * len(order) + 99) // 100 + 1]])
+                sizes = np.array([len(own) for own in found])
+                owner = np.repeat(np.arange(len(found)), sizes)
+                place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                total = pa.compute.binary_length(part.column("shingles")).to_numpy() // 6
+                columns = [
+                    part.column("content").take(pa.array(owner)),
+                    part.column("label").take(pa.array(owner)),
+                    pa.array(np.concatenate(found).view(np.int64)),
+                    pa.array(total[owner] - place, pa.int64()),
+                    pa.array(total[owner], pa.int64()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["content", "label", "shingle", "behind", "total"])
+
+    rare = members.mapInArrow(rarest, "content long, label long, shingle long, behind long, total long").checkpoint()
+    # One side leaves out the most common label of a shingle: a large group that is connected already is not paired with itself.
+    sizes = rare.groupBy("shingle", "label").count()
+    common = sizes.groupBy("shingle").agg(
+        F.max_by("label", F.struct("count", "label")).alias("common"), F.count(F.lit(1)).alias("labels")
+    )
+    mixed = rare.join(common.where("labels > 1").select("shingle", "common"), "shingle")
+    others = mixed.where("label != common").select(
+        "shingle", *[F.col(name).alias(f"other_{name}") for name in ("content", "label", "behind", "total")]
+    )
+    enough = F.least("behind", "other_behind") * (100 + percent) >= (F.col("total") + F.col("other_total")) * percent
+    met = mixed.join(others, "shingle").where((F.col("label") != F.col("other_label")) & enough)
+    return met.select(
+        F.least("content", "other_content").alias("a"), F.greatest("content", "other_content").alias("b")
+    ).distinct()
+
+
 def near_duplicates(
     documents: DataFrame, size: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id"
 ) -> DataFrame:
@@ -217,24 +293,29 @@ def near_duplicates(
 
     nodes = firsts.select(F.col("content").alias("id"))
     labels = nodes.withColumn("label", F.col("id"))
-    links = None
-    turn = 0
-    while True:
+    settled = 0
+    for turn, pivots in enumerate((1, PIVOTS, None)):
         labelled = groups.join(labels.withColumnRenamed("id", "content"), "content")
         if turn:
-            mixed = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-            labelled = labelled.join(mixed.where("low < high").select("band"), "band").checkpoint()
-        pairs = _pivot_pairs(labelled, PIVOTS if turn else 1, turn)
+            mixed = labelled.groupBy("band").agg(
+                F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("size")
+            )
+            open_ = mixed.where((F.col("low") < F.col("high")) & (F.col("size") > settled)).select("band")
+            labelled = labelled.join(open_, "band").checkpoint()
+            if labelled.isEmpty():
+                break
+        pairs = _pivot_pairs(labelled, pivots, turn) if pivots else _rare_shingle_pairs(labelled, texts, percent)
         found = written(_confirmed(pairs, texts, percent), f"links{turn}")
+        settled = (pivots or 0) + 1  # a group of this size has been compared completely
         if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
+            continue
+        # One link from each text to its label stands for all links found before.
+        links = found.unionByName(labels.where("id != label").select(F.col("id").alias("a"), F.col("label").alias("b")))
         both = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
         both = both.unionByName(links.select(F.col("b").alias("src"), F.col("a").alias("dst")))
         linked = both.select(F.col("src").alias("id")).distinct()
         joined = connected_components(linked, both)
         labels = nodes.join(joined, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
-        turn += 1
 
     named = labels.join(firsts.select(F.col("content"), F.col("id").alias("first")), F.col("id") == F.col("content"))
     lowest = named.groupBy("label").agg(F.min("first").alias("component_id"))
