@@ -157,6 +157,18 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert kept.columns == docs.columns and kept.where("lang is not null").count() == 300
 
 
+def test_a_rare_language_keeps_its_model_beside_large_ones(spark):
+    rng = random.Random(13)
+    rare = ["".join(rng.choices("abcdefghij", k=rng.randint(5, 9))) for _ in range(1000)]
+    rows = [("".join(rng.choices(letters + " ", k=1500)), lang) for letters, lang in (("abcdefghij", "aa"), ("klmnopqrst", "bb")) for _ in range(1000)]
+    rows += [(sentences(rng, rare, 60), "zz") for _ in range(25)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
+    models = train_languages(docs)
+    entropy, _ = models.entropies([sentences(rng, rare, 30) for _ in range(40)])
+    assert set(entropy.argmin(axis=1)) == {2}
+    assert entropy[:, 2].max() < -models.floor - 0.5  # the floor is what a language without any gram gives
+
+
 def test_recurrent_gradients_match_differences():
     rng = np.random.default_rng(0)
     net = GatedNetwork(3, 4)

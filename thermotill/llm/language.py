@@ -219,7 +219,6 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train_languages(
     labelled: DataFrame,
     texts_per_language: int = 1000,
-    max_grams: int = 150_000,
     tail: float = 0.001,
     slack: float = 0.5,
     text: str = "text",
@@ -228,7 +227,8 @@ def train_languages(
 ) -> LanguageModels:
     """Fit the models on about ``texts_per_language`` whole texts of each language, chosen by a hash of their key.
 
-    The ``max_grams`` most frequent grams are kept.  A tenth of the chosen texts
+    Every gram of these texts is kept, so a language with few texts has its whole
+    model beside languages with many.  A tenth of the chosen texts
     calibrates the rejection: the limit of a language lies above all but a
     share ``tail`` of its texts, by ``slack`` of the way to random characters.
     Rows without text or language are ignored.
@@ -251,8 +251,6 @@ def train_languages(
         .mapInArrow(_counted, "lang int, gram binary, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "lang", "gram")
-        .limit(max_grams)
         .toPandas()
     )
     points = np.frombuffer(b"".join(grams["gram"]), dtype=np.int32).reshape(-1, ORDER)
