@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from thermotill.llm import decontamination
 from thermotill.llm.decontamination import find_contamination
 from thermotill.llm.language import identify_languages, keep_known_languages, train_languages
 from thermotill.llm.labelled_pages import labelled_pages
@@ -263,6 +264,20 @@ def test_benchmark_passages_are_found_with_replaced_words(spark, words):
     assert find_contamination(frame(spark, texts), benchmark.where("false")).count() == 0
 
 
+def test_passages_are_found_when_the_seed_filter_is_full(spark, words, monkeypatch):
+    rng = random.Random(14)
+    items = [rng.choices(words, k=45) for _ in range(300)]
+    texts = [" ".join([*rng.choices(words, k=20 + i % 4), *own[16:29], *rng.choices(words, k=20)]) for i, own in enumerate(items)]
+    benchmark = spark.createDataFrame([(i, " ".join(own)) for i, own in enumerate(items)], "item_id long, text string")
+    full = spark.sparkContext.broadcast(np.full(1 << 21, 255, dtype=np.uint8))
+    for many in (1 << 18, 0):
+        with monkeypatch.context() as patch:
+            patch.setattr(decontamination, "hash_filter", lambda hashes: full)
+            patch.setattr(decontamination, "MANY_HASHES", many, raising=False)
+            rows = find_contamination(frame(spark, texts), benchmark).collect()
+        assert {(r.doc_id, r.item_id) for r in rows} == {(i, i) for i in range(300)}
+
+
 def test_archives_round_trip_with_revisits(spark):
     pages = [(i, f"http://a.example/{i} b", text) for i, text in enumerate([*ODD_TEXTS, "<p>again</p>" * 400] * 2)]
     pages = spark.createDataFrame([*pages, (77, None, "tie")], "page_id long, url string, html string")

@@ -22,8 +22,7 @@ from thermotill.llm.textarrays import hash_filter, may_hold, mix, sliced, words_
 MASKS = ("11101100101", "11010011101", "10111010011")
 SPAN = len(MASKS[0])
 CONTEXT = 32
-TILE = 4
-PER_TILE = 2
+MANY_HASHES = 1 << 18
 _SEED = "hash long, place int, size int, around binary"
 
 
@@ -62,12 +61,7 @@ def _rows(key: pa.Array, seeds: np.ndarray, at: np.ndarray, owners: np.ndarray,
 
 
 def seed_table(texts: DataFrame, key: str, text: str, wanted=None) -> DataFrame:
-    """Seeds of all whole texts.
-
-    ``wanted`` is a `hash_filter`: only seeds that pass it
-    are kept, and of those the PER_TILE smallest among TILE neighbouring starts,
-    which leaves several seeds on every shared passage.
-    """
+    """Seeds of all whole texts; with ``wanted``, a `hash_filter`, all those that pass it."""
     rows = texts.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("body"))
 
     def seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,10 +70,6 @@ def seed_table(texts: DataFrame, key: str, text: str, wanted=None) -> DataFrame:
                 seeds, at, owners, codes, first = _seeds(part.column("body"))
                 if wanted is not None:
                     use = np.flatnonzero(may_hold(wanted, seeds))
-                    tile = at[use] // TILE
-                    use = use[np.lexsort([seeds[use], tile])]
-                    tile = at[use] // TILE
-                    use = use[np.arange(len(use)) - np.searchsorted(tile, tile) < PER_TILE]
                     seeds, at = seeds[use], at[use]
                 for cut in range(0, len(seeds), 20_000):
                     some = slice(cut, cut + 20_000)
@@ -88,6 +78,21 @@ def seed_table(texts: DataFrame, key: str, text: str, wanted=None) -> DataFrame:
     return rows.mapInArrow(seeded, f"key {rows.schema['key'].dataType.simpleString()}, {_SEED}")
 
 
+def _shared_hashes(texts: DataFrame, text: str, hashes: DataFrame) -> DataFrame:
+    """Those of the seed hashes in ``hashes`` that occur in the texts."""
+    wanted = hash_filter(hashes)
+
+    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in sliced(batch, "body"):
+                seeds = _seeds(part.column("body"))[0]
+                seeds = np.unique(seeds[may_hold(wanted, seeds)])
+                yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64))], ["hash"])
+
+    found = texts.select(F.coalesce(F.col(text), F.lit("")).alias("body")).mapInArrow(passing, "hash long")
+    return found.distinct().join(hashes, "hash", "left_semi")
+
+
 def _extended(ours: np.ndarray, theirs: np.ndarray, penalty: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words gained before and after the hit, and equal words among them, by the best-scoring ungapped extension."""
     equal = (ours == theirs) & (ours != 0)
@@ -121,7 +126,11 @@ def find_contamination(
     count as one document.
     """
     theirs = seed_table(benchmark, item, "text").checkpoint()
-    ours = seed_table(documents, key, text, hash_filter(theirs.select("hash")))
+    hashes = theirs.select("hash").distinct()
+    if hashes.count() > MANY_HASHES:
+        # A fuller filter lets many other seeds pass; leave out what no document holds before seeds carry their words.
+        hashes = _shared_hashes(documents, text, hashes)
+    ours = seed_table(documents, key, text, hash_filter(hashes))
     right = theirs.select(
         F.col("key").alias("item"), "hash", F.col("size").alias("item_size"), F.col("around").alias("item_around")
     ).distinct()
