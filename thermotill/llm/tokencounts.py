@@ -8,11 +8,11 @@ transducer: a state holds the unfinished suffix (the part that a longer piece
 could still extend) with the last token at each place in it, and a transition
 carries how many tokens the prefix gains or loses.
 
-A text is cut into chunks.  Each chunk yields a state map, from the state it
-starts in to the state it ends in and the tokens it emits.  All chunks run in
-lockstep; maps compose by a prefix scan, and a chunk whose assumed start differs
-from its neighbour's end is run again from the right state.  States and
-transitions are compiled when first met and kept for later texts.
+A text is cut into chunks, which run in lockstep, each from the same assumed
+state.  A chunk whose start differs from the end of the one before it is run
+again from that end, until all neighbours agree; long runs without a gap between
+words can take several such passes.  States and transitions are compiled when
+first met and kept for later texts.
 """
 
 from __future__ import annotations
@@ -216,7 +216,7 @@ class CountTransducer:
         fixed = settled[starts]
         begun = np.full(len(starts), self.start, dtype=np.int64)
         ends, counts = self._run(symbols, starts, sizes, begun)
-        while True:  # compose neighbouring maps: a chunk starts where the one before it ended
+        while True:  # a chunk starts where the one before it ended
             wanted = np.where(fixed, self.start, np.append(self.start, ends[:-1])) if len(starts) else begun
             wrong = np.flatnonzero(wanted != begun)
             if not len(wrong):
