@@ -20,6 +20,7 @@ from thermotill.llm.packing import PackingPlan, pack_documents
 from thermotill.llm.quality import score_quality
 from thermotill.llm.sharding import shard_documents
 from thermotill.llm.tokencounts import count_tokens
+from thermotill.llm.textarrays import hash_filter, may_hold
 from thermotill.llm.toxicity import GatedNetwork, drop_toxic, fit_toxicity, score_toxicity
 from thermotill.llm.warc import archive_pages, read_archives, write_archives
 from thermotill.sources.scratch import scratch_dir
@@ -264,6 +265,23 @@ def test_benchmark_passages_are_found_with_replaced_words(spark, words):
     assert find_contamination(frame(spark, texts), benchmark.where("false")).count() == 0
 
 
+def test_hash_filter_brings_merged_bits_to_the_driver(spark, monkeypatch):
+    hashes = spark.range(600_000).selectExpr("xxhash64(id) AS hash")
+    own = hashes.toPandas()["hash"].to_numpy()
+    collect, sizes = type(hashes).toPandas, []
+
+    def counted(frame):
+        rows = collect(frame)
+        sizes.append(len(rows))
+        return rows
+
+    monkeypatch.setattr(type(hashes), "toPandas", counted)
+    packed = hash_filter(hashes)
+    assert sum(sizes) <= 1 << 18
+    assert may_hold(packed, own).all()
+    assert may_hold(packed, np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 100_000)).mean() < 0.05
+
+
 def test_passages_are_found_when_the_seed_filter_is_full(spark, words, monkeypatch):
     rng = random.Random(14)
     items = [rng.choices(words, k=45) for _ in range(300)]
