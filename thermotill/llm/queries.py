@@ -12,7 +12,9 @@ from thermotill.llm.language import identify_languages, train_languages
 from thermotill.llm.maintext import extract_main_text
 from thermotill.llm.neardup import near_duplicates
 from thermotill.llm.packing import pack_documents
+from thermotill.llm.phrases import mine_phrases
 from thermotill.llm.quality import score_quality
+from thermotill.llm.repeats import remove_repeats
 from thermotill.llm.sharding import shard_documents
 from thermotill.llm.tokencounts import count_tokens
 from thermotill.llm.textarrays import use_small_batches
@@ -92,3 +94,22 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return score_quality(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes or more that occur elsewhere too."""
+    documents = _table(spark, folder, "documents")
+    left = remove_repeats(documents)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return left.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 firmest phrases of every language."""
+    return mine_phrases(_table(spark, folder, "documents"))

@@ -149,23 +149,24 @@ def filter_texts(rows: DataFrame, accept: Callable[[list[str]], np.ndarray], tex
     return rows.mapInArrow(filtered, rows.schema)
 
 
-def hash_filter(hashes: DataFrame) -> Broadcast:
-    """A filter of fixed size for the 64-bit hashes in the only column: one bit per range of leading bits.
+def hash_filter(hashes: DataFrame, bits: int = FILTER_BITS) -> Broadcast:
+    """A filter of fixed size for the 64-bit hashes in the only column: one bit per range of leading ``bits``.
 
     `may_hold` is true for every hash in the table and false for most others;
     with more hashes than bits it lets more of the others pass.  Tasks merge the
     bits in words of 64, so the driver gets the filter and not the hashes.
     """
     name = hashes.columns[0]
-    places = hashes.select(F.shiftrightunsigned(name, 64 - FILTER_BITS).cast("int").alias("place"))
+    places = hashes.select(F.shiftrightunsigned(name, 64 - bits).cast("int").alias("place"))
     bit = F.expr("shiftleft(1L, place & 63)")
     words = places.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    packed = np.zeros(1 << (FILTER_BITS - 6), dtype="<i8")
+    packed = np.zeros(1 << (bits - 6), dtype="<i8")
     packed[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
     return hashes.sparkSession.sparkContext.broadcast(packed.view(np.uint8))
 
 
 def may_hold(packed: Broadcast, hashes: np.ndarray) -> np.ndarray:
     """Whether each hash may be in the table that the filter was made from."""
-    spots = (hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-    return (packed.value[spots >> 3] >> (spots & 7).astype(np.uint8)) & 1 == 1
+    table = packed.value
+    spots = (hashes.view(np.uint64) >> np.uint64(64 - (8 * len(table)).bit_length() + 1)).astype(np.int64)
+    return (table[spots >> 3] >> (spots & 7).astype(np.uint8)) & 1 == 1
