@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 1 << 19
 ROWS_PER_BATCH = 1000
 FILTER_BITS = 24
+BLOCK_BITS = 18
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -153,16 +154,23 @@ def hash_filter(hashes: DataFrame, bits: int = FILTER_BITS) -> Broadcast:
     """A filter of fixed size for the 64-bit hashes in the only column: one bit per range of leading ``bits``.
 
     `may_hold` is true for every hash in the table and false for most others;
-    with more hashes than bits it lets more of the others pass.  Tasks merge the
-    bits in words of 64, so the driver gets the filter and not the hashes.
+    with more hashes than bits it lets more of the others pass.  Tasks pack the
+    bits into blocks, so the driver gets the filter and not the hashes.
     """
     name = hashes.columns[0]
-    places = hashes.select(F.shiftrightunsigned(name, 64 - bits).cast("int").alias("place"))
-    bit = F.expr("shiftleft(1L, place & 63)")
-    words = places.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    packed = np.zeros(1 << (bits - 6), dtype="<i8")
-    packed[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return hashes.sparkSession.sparkContext.broadcast(packed.view(np.uint8))
+    places = hashes.select(F.shiftrightunsigned(name, 64 - bits).alias("place")).distinct()
+
+    def packed(table: pa.Table) -> pa.Table:
+        place = table.column("place").to_numpy()
+        held = np.zeros(1 << BLOCK_BITS, dtype=bool)
+        held[place & (len(held) - 1)] = True
+        return pa.table({"block": [int(place[0] >> BLOCK_BITS)], "bits": [np.packbits(held, bitorder="little").tobytes()]})
+
+    blocks = places.groupBy(F.shiftright("place", BLOCK_BITS).alias("block")).applyInArrow(packed, "block long, bits binary")
+    table = np.zeros((1 << (bits - BLOCK_BITS), 1 << (BLOCK_BITS - 3)), dtype=np.uint8)
+    for block, held in blocks.collect():
+        table[block] = np.frombuffer(held, dtype=np.uint8)
+    return hashes.sparkSession.sparkContext.broadcast(table.ravel())
 
 
 def may_hold(packed: Broadcast, hashes: np.ndarray) -> np.ndarray:
