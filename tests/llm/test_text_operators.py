@@ -5,10 +5,12 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from thermotill.llm import decontamination
 from thermotill.llm.decontamination import find_contamination
@@ -62,8 +64,6 @@ def test_token_counts_equal_the_library(spark, words):
 
 
 def test_packing_round_trip(spark, words):
-    import zlib
-
     from tokenizers import Tokenizer
 
     rng = random.Random(3)
@@ -268,16 +268,16 @@ def test_benchmark_passages_are_found_with_replaced_words(spark, words):
 def test_hash_filter_brings_merged_bits_to_the_driver(spark, monkeypatch):
     hashes = spark.range(600_000).selectExpr("xxhash64(id) AS hash")
     own = hashes.toPandas()["hash"].to_numpy()
-    collect, sizes = type(hashes).toPandas, []
+    collect, sizes = type(hashes).collect, []
 
     def counted(frame):
         rows = collect(frame)
         sizes.append(len(rows))
         return rows
 
-    monkeypatch.setattr(type(hashes), "toPandas", counted)
+    monkeypatch.setattr(type(hashes), "collect", counted)
     packed = hash_filter(hashes)
-    assert sum(sizes) <= 1 << 18
+    assert sizes == [64]
     assert may_hold(packed, own).all()
     assert may_hold(packed, np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 100_000)).mean() < 0.05
 
@@ -336,6 +336,76 @@ def test_main_text_on_unseen_layouts_and_broken_pages(spark):
     assert found[2].n_chars == len(found[2].text)
 
 
+def test_packing_composes_letters_and_marks_like_the_library(spark):
+    from tokenizers import Tokenizer
+
+    rng = random.Random(15)
+    letters = [*"aAjJtThHwWyYeEiIsSΣß", "É", "İ", "K", "日", " ", " ", ".", "\n", *[chr(0x300 + i) for i in range(0, 80, 3)]]
+    texts = ["J\u030c T\u0308 H\u0331", *["".join(rng.choices(letters, k=rng.randint(1, 40))) for _ in range(3000)]]
+    path = tokenizer("word_bpe_49k.json")
+    found = {p.doc_id: (p.length, p.ids_crc32) for p in pack_documents(frame(spark, texts), path).collect()}
+    library = Tokenizer.from_file(path)
+    for i, text in enumerate(texts):
+        ids = np.array([*library.encode(text, add_special_tokens=False).ids, 1], dtype="<u4")
+        assert found[i] == (len(ids), zlib.crc32(ids.tobytes())), text
+
+
+def test_archive_ranges_are_read_by_many_tasks(spark, words):
+    rng = random.Random(16)
+    pages = [(i, "http://a.example/", sentences(rng, words, 200)) for i in range(300)]
+    pages = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(1)
+    files = write_archives(pages, scratch_dir(spark, "test"))
+    read = read_archives(files, split_bytes=5000).select(F.spark_partition_id().alias("task"), "record_id").collect()
+    assert len(read) == 300 and len({row.task for row in read}) > 20
+
+
+def test_seventy_languages_and_a_tiny_one_stay_apart(spark):
+    rng = random.Random(17)
+    # Made-up languages: each has its own 40 words.
+    languages = {f"l{n:02}": ["".join(rng.choices("abcdefghijklmnoprstuvz", k=rng.randint(2, 7))) for _ in range(40)] for n in range(70)}
+    rows = [
+        (n, sentences(rng, own, 30), lang)
+        for lang, own in languages.items()
+        for n in range(5 if lang == "l07" else 25)
+    ]
+    models = train_languages(spark.createDataFrame([(i, *row[1:]) for i, row in enumerate(rows)], "doc_id long, text string, lang string"))
+    fresh = [(i, sentences(rng, own, 30)) for i, own in enumerate(languages.values())]
+    found = identify_languages(spark.createDataFrame(fresh, "doc_id long, text string"), models).collect()
+    assert all(row.lang_pred == f"l{row.doc_id:02}" and row.accepted for row in found)
+
+
+def test_nothing_to_learn_languages_from(spark):
+    documents = spark.createDataFrame([(1, "some words", None), (2, "12", None)], "doc_id long, text string, lang string")
+    models = train_languages(documents)
+    rows = sorted(identify_languages(documents, models).collect())
+    assert [(row.lang_pred, row.score, row.accepted) for row in rows] == [("und", 0.0, True), ("und", 0.0, False)]
+    assert identify_languages(documents.where("false"), models).count() == 0
+
+
+def test_unclosed_tags_are_read_in_one_pass():
+    tree = PageNodes()
+    tree.read(0, "<p><font>" * 3 + "<font>" * 60_000 + "<p>x</b>" * 60_000)
+    assert len(tree.texts) == 60_000
+
+
+def test_stop_words_are_only_asked_of_latin_script(spark):
+    rng = random.Random(18)
+    # Made-up words without any listed function word.
+    cyrillic = ["".join(rng.choices("бвгджзклмнпрст", k=5)) for _ in range(400)]
+    latin = ["".join(rng.choices("bcdfghjklm", k=5)) for _ in range(400)]
+    rows = score_quality(frame(spark, [sentences(rng, cyrillic, 80), sentences(rng, latin, 80)])).collect()
+    assert [row.kept for row in sorted(rows)] == [True, False]
+
+
+def test_texts_just_below_the_limit_stay_apart(spark, words):
+    rng = random.Random(19)
+    passage = rng.choices(words, k=93)
+    longer = [" ".join([*passage, *rng.choices(words, k=14)]) for _ in range(200)]
+    copy = " ".join([*longer[7].split()[:-1], "other"])
+    rows = {row.doc_id: row for row in near_duplicates(frame(spark, [*longer, copy]), size=2).collect()}
+    assert {i: row.component_id for i, row in rows.items() if not row.kept} == {200: 7}
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = frame(spark, ["x"]).where("false")
     pages = spark.createDataFrame([], "page_id long, url string, html string")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermotill.llm.textarrays import hash_filter, may_hold, mix, sliced, words_of
+from thermotill.sources.scratch import scratch_dir
 
 # 1: the word counts, 0: it is ignored.
 MASKS = ("11101100101", "11010011101", "10111010011")
@@ -135,6 +136,10 @@ def find_contamination(
         F.col("key").alias("item"), "hash", F.col("size").alias("item_size"), F.col("around").alias("item_around")
     ).distinct()
     hits = ours.join(right, "hash").select("key", "item", "place", "around", "item_size", "item_around")
+    # Seeds and verification run in separate stages, so a task needs one Python worker at a time.
+    folder = scratch_dir(documents.sparkSession, "hits")
+    hits.write.parquet(folder)
+    hits = documents.sparkSession.read.parquet(folder)
     penalty = round(similarity / (1 - similarity))
     kinds = [hits.schema[name].dataType.simpleString() for name in ("key", "item")]
 

@@ -112,6 +112,9 @@ class LanguageModels:
         """Mean negative log probability per character in every language, and the characters of each folded text."""
         points, offsets = folded(texts)
         hashes = gram_hashes(points, offsets)
+        sizes = np.diff(offsets) - 1
+        if not self.languages:
+            return np.zeros((len(texts), 0)), sizes
         total = np.zeros((len(points), len(self.languages)), dtype=np.float32)
         scored = np.ones(len(points), dtype=bool)
         scored[offsets[:-1]] = False
@@ -125,13 +128,14 @@ class LanguageModels:
                 spot = self.contexts[n].find(mix(hashes[n - 1][open_ - 1]))
                 total[open_[spot >= 0]] += self.backoffs[n][spot[spot >= 0]]
         total[open_] += self.floor
-        sizes = np.diff(offsets) - 1
         sums = np.add.reduceat(total, offsets[:-1], axis=0, dtype=np.float64) if len(texts) else total
         return -sums / np.maximum(sizes, 1)[:, None], sizes
 
     def identify(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Index of the best language (-1 without letters), its probability, and whether the text is accepted."""
         entropy, sizes = self.entropies(texts)
+        if not self.languages:
+            return np.full(len(texts), -1), np.zeros(len(texts)), sizes > 0
         best = entropy.argmin(axis=1)
         lowest = entropy[np.arange(len(best)), best]
         odds = np.exp((lowest[:, None] - entropy) * np.minimum(sizes, 50)[:, None]).sum(axis=1)
@@ -207,7 +211,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for n in range(2, ORDER):
                 whole = np.where(inside == n - 1, hashes[n] * np.uint64(2 * n + 1), whole)
             use = np.flatnonzero(inside > 0)
-            key = whole[use] * np.uint64(64) + lang[use].astype(np.uint64)
+            key = whole[use] ^ mix(lang[use].astype(np.uint64) + np.uint64(1))
             _, first, count = np.unique(key, return_index=True, return_counts=True)
             spot = use[first]
             grams = np.column_stack([padded[spot + i] for i in range(ORDER)])
@@ -231,21 +235,24 @@ def train_languages(
     model beside languages with many.  A tenth of the chosen texts
     calibrates the rejection: the limit of a language lies above all but a
     share ``tail`` of its texts, by ``slack`` of the way to random characters.
-    Rows without text or language are ignored.
+    Rows without text or language are ignored; without any, every text is ``und``
+    and only texts without letters are rejected.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).dropna(
         subset=["text", "lang"]
     )
     sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModels([])
     languages = sorted(sizes)
     shares = F.create_map(*[F.lit(x) for name in languages for x in (name, texts_per_language / sizes[name])])
     numbers = F.create_map(*[F.lit(x) for i, name in enumerate(languages) for x in (name, i)])
     draw = F.pmod(F.xxhash64("key", F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     sample = rows.where(draw < shares[F.col("lang")]).select("key", "text", numbers[F.col("lang")].alias("lang"))
-    held = F.pmod(F.xxhash64("key", F.lit("held")), F.lit(10)) == 0
-    counted = sample.where(~held) if min(sizes.values()) >= 20 else sample
+    # A language with few texts needs all of them for its model and takes the middle limit of the others.
+    large = [number for number, name in enumerate(languages) if sizes[name] >= 20]
+    held = (F.pmod(F.xxhash64("key", F.lit("held")), F.lit(10)) == 0) & F.col("lang").isin(large)
+    counted = sample.where(~held)
     grams = (
         counted.select("lang", "text")
         .mapInArrow(_counted, "lang int, gram binary, n long")

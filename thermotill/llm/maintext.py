@@ -11,6 +11,7 @@ runs with a marginal above one half form the main text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -77,6 +78,7 @@ class PageNodes:
         """Add one page.  Unclosed and misplaced tags are tolerated."""
         root = self._add(-1, _element_kind("", ""), 0)
         stack = [("", root, False)]
+        opened = Counter()  # tags on the stack by name: most searches end without a walk
         block, at = 0, 0
         for token in [*TOKEN.finditer(html), None]:
             text = html[at : token.start()] if token else html[at:]
@@ -99,22 +101,26 @@ class PageNodes:
             if name not in INLINE:
                 block += 1
             if token[2]:
-                place = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-                if place:
-                    del stack[place:]
+                while opened[name]:
+                    closed = stack.pop()[0]
+                    opened[closed] -= 1
+                    if closed == name:
+                        break
                 continue
             if name in VOID:
                 continue
             ends = CLOSES.get(name, ()) if name in CLOSES else () if name in INLINE else ("p",)
             for i in range(len(stack) - 1, 0, -1):
+                if stack[i][0] in CONTAINERS or not any(opened[end] for end in ends):
+                    break
                 if stack[i][0] in ends:
+                    opened.subtract(name for name, *_ in stack[i:])
                     del stack[i:]
-                elif stack[i][0] in CONTAINERS:
-                    break
             above, linked = stack[-1][1:]
             mark = LABEL.search(token[4]) if "data-main" in token[4] else None
             node = self._add(above, _element_kind(name, token[4]), int(mark[1]) if mark else self.label[above])
             stack.append((name, node, linked or name == "a"))
+            opened[name] += 1
 
 
 @lru_cache(maxsize=100_000)

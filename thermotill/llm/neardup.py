@@ -36,7 +36,7 @@ BAND = 6
 BANDS = BUCKETS // BAND
 HASH_BITS = 48
 _MASK = np.uint64((1 << HASH_BITS) - 1)
-PIVOTS = 16
+PIVOTS = 4
 COUNT_BITS = 20
 
 
@@ -158,32 +158,44 @@ def _bands(texts: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose full sets are similar enough, after a first look at the registers."""
-    left = texts.select(F.col("content").alias("a"), F.col("registers").alias("ra"), F.col("shingles").alias("sa"))
-    right = texts.select(F.col("content").alias("b"), F.col("registers").alias("rb"), F.col("shingles").alias("sb"))
+    """Pairs (a, b) whose full sets are similar enough; only those with similar registers need their sets."""
     least = percent / 100 - 5 * (0.25 / BUCKETS) ** 0.5
 
-    def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def looked_at(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ra, rb = (
                 np.frombuffer(b"".join(batch.column(name).to_pylist()), dtype=np.uint16).reshape(-1, BUCKETS)
-                for name in ("ra", "rb")
+                for name in ("registers_a", "registers_b")
             )
-            sizes = [pa.compute.binary_length(batch.column(name)).to_numpy() // 6 for name in ("sa", "sb")]
-            close = estimated_similarity(ra, rb, *sizes) >= least
-            for i in np.flatnonzero(close | (np.minimum(*sizes) < BUCKETS)).tolist():
-                sets = [batch.column(name)[i].as_buffer() for name in ("sa", "sb")]
-                both = len(np.intersect1d(*[np.frombuffer(s, dtype="S6") for s in sets], assume_unique=True))
-                close[i] = 100 * both >= percent * (sizes[0][i] + sizes[1][i] - both)
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(close))
+            sizes = [batch.column(name).to_numpy() for name in ("n_shingles_a", "n_shingles_b")]
+            close = (estimated_similarity(ra, rb, *sizes) >= least) | (np.minimum(*sizes) < BUCKETS)
+            yield batch.select(["a", "b"]).filter(pa.array(close))
+
+    def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            close = []
+            for a, b in zip(batch.column("shingles_a"), batch.column("shingles_b")):
+                a, b = (np.frombuffer(packed.as_buffer(), dtype="S6") for packed in (a, b))
+                both = len(np.intersect1d(a, b, assume_unique=True))
+                close.append(100 * both >= percent * (len(a) + len(b) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
-    joined = pairs.join(left, "a").join(right, "b")
-    return joined.mapInArrow(checked, "a long, b long")
+    def with_both(pairs: DataFrame, *names: str) -> DataFrame:
+        for side in ("a", "b"):
+            own = texts.select(F.col("content").alias(side), *[F.col(name).alias(f"{name}_{side}") for name in names])
+            pairs = pairs.join(own, side)
+        return pairs
+
+    similar = with_both(pairs, "n_shingles", "registers").mapInArrow(looked_at, "a long, b long")
+    return with_both(similar, "shingles").mapInArrow(checked, "a long, b long")
 
 
 def _pivot_pairs(groups: DataFrame, pivots: int, turn: int) -> DataFrame:
-    """Texts paired with the pivots of their groups; groups have ``band``, ``content`` and the ``label`` found so far."""
-    order = Window.partitionBy("band").orderBy(F.xxhash64("content", "band", F.lit(turn)))
+    """Texts paired with the pivots of their groups; groups have ``band``, ``content`` and the ``label`` found so far.
+
+    The order of pivots doesn't depend on the band: a text meets mostly the same pivots in all its groups.
+    """
+    order = Window.partitionBy("band").orderBy(F.xxhash64("content", F.lit(turn)))
     chosen = groups.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= pivots)
     heads = chosen.select("band", F.col("content").alias("head"), F.col("label").alias("head_label"))
     met = groups.join(heads, "band").where("label != head_label")

@@ -161,8 +161,13 @@ class WordTokenizer(dict):
 
     @staticmethod
     def _folded(text: str) -> str:
-        """Lower case where the tokenizer would fold anyway; special strings count only in their own case."""
-        return text if "<|" in text else text.replace("Σ", "σ").lower()
+        """Lower case where the tokenizer would fold anyway.
+
+        Special strings count only in their own case.  The tokenizer composes letters
+        and marks before it folds, so a text that composes only in lower case stays as it is.
+        """
+        folded = text.replace("Σ", "σ").lower()
+        return text if "<|" in text or not is_normalized("NFC", folded) else folded
 
 
 @lru_cache(maxsize=2)

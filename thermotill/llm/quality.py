@@ -19,12 +19,16 @@ SYMBOLS = "#*$%&|<>"
 MARKS = "!?"
 WINDOW = 5
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of English, German, French, Spanish, Italian, Portuguese, Dutch and Polish.
 STOP_WORDS = (
     "the of and to in a is that for it was on with as be at by this from are "
     "der die das und in den von zu mit sich des auf für ist im dem nicht ein eine als "
     "de la le les et des en un une du dans que pour sur qui pas avec est au "
-    "el los las y del se por con no una su para es lo"
+    "el los las y del se por con no una su para es lo "
+    "il di che è non sono si per della ma "
+    "o os as do da em um uma não com "
+    "het een van op te zijn dat niet met "
+    "i w na z się nie jest że do"
 ).split()
 
 
@@ -44,7 +48,7 @@ RULES = (
     Rule("word length", "word_chars", "n_words", 2.0, 25.0),
     Rule("symbols per word", "n_symbols", "n_words", 0.0, 0.3),
     Rule("shouted marks per word", "n_marks", "n_words", 0.0, 0.5),
-    Rule("stop words per word", "n_stop_words", "n_words", 0.02, 0.95, 40),
+    Rule("stop words per word", "n_stop_words", "n_latin_words", 0.02, 0.95, 40),
     Rule("repeated lines", "n_dup_lines", "n_lines", 0.0, 0.5, 4),
 )
 
@@ -108,20 +112,24 @@ def measures(text: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line, F.lit(GAP_CHARS)) != "")
     signs = F.regexp_replace(text, f"[^{SYMBOLS}{MARKS}]+", "")
 
-    def features(w: Column, x: Column, s: Column) -> Column:
+    def features(w: Column, x: Column, s: Column, letters: Column) -> Column:
         n_marks = F.char_length(F.translate(s, SYMBOLS, "")).cast("long")
         return F.struct(
             F.size(w).cast("long").alias("n_words"),
-            F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
+            F.char_length(letters).cast("long").alias("word_chars"),
             (F.char_length(s) - n_marks).alias("n_symbols"),
             (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             _repeated_words(w).alias("n_repeat_words"),
             F.size(x).cast("long").alias("n_lines"),
             n_marks.alias("n_marks"),
             F.size(F.filter(w, lambda y: F.lower(y).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
+            # Stop words are listed for Latin script only; letters of other scripts take two bytes or more.
+            F.when(2 * F.octet_length(letters) > 3 * F.char_length(letters), 0).otherwise(F.size(w)).cast("long").alias("n_latin_words"),
         )
 
-    return _let(words, lambda w: _let(lines, lambda x: _let(signs, lambda s: features(w, x, s))))
+    return _let(words, lambda w: _let(lines, lambda x: _let(signs, lambda s: _let(
+        F.array_join(w, ""), lambda letters: features(w, x, s, letters)
+    ))))
 
 
 def verdict(rules: tuple[Rule, ...] = RULES) -> Column:

@@ -81,11 +81,14 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sliced(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts hold about `limit` bytes; a longer text comes alone."""
+    """Cut a batch into runs of rows whose texts hold about `limit` bytes; a longer text comes alone.
+
+    Every row counts 16 bytes more than its text, which bounds the rows of a run too.
+    """
     if not batch.num_rows:
         return
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // limit
+    part = np.cumsum(sizes + 16, dtype=np.int64) // limit
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for start, end in zip(cuts, cuts[1:]):
         if end > start:

@@ -169,7 +169,8 @@ def read_archives(files: DataFrame, split_bytes: int = 32 << 20) -> DataFrame:
     """
     starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes))).alias("start")
     ranges = files.where("size > 0").select("path", starts)
-    spread = ranges.repartition(F.col("path"), F.col("start"))
+    # A fixed number of partitions: range rows are so small that Spark would join them all into one task.
+    spread = ranges.repartition(max(ranges.count(), 1))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
