@@ -134,7 +134,7 @@ def _counted(rows: DataFrame, choose: Callable[[Phrases], list[np.ndarray | slic
 
 def _named(rows: DataFrame, frequent: DataFrame) -> DataFrame:
     """Language, text and parts of the frequent phrases, read from one document each."""
-    wanted = hash_filter(frequent.where("n > 0").select(F.col("phrase").bitwiseXOR(F.col("spot")).alias("place")))
+    wanted = _phrase_filter(frequent.select(F.col("phrase").bitwiseXOR(F.col("spot")).alias("phrase")))
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,7 +145,7 @@ def _named(rows: DataFrame, frequent: DataFrame) -> DataFrame:
                 langs = part.column("lang").to_pylist()
                 for size, hashes, fits in ((2, pair, found.two), (3, triple, found.three)):
                     at = np.flatnonzero(fits)
-                    at = at[may_hold(wanted, hashes[at] ^ spots[at])]
+                    at = at[_probably(wanted, (hashes[at] ^ spots[at]).view(np.uint64))]
                     at = at[np.unique(hashes[at] ^ spots[at], return_index=True)[1]]
                     nothing = pa.nulls(len(at), pa.int64())
                     columns = [
