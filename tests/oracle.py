@@ -8,7 +8,7 @@ from collections.abc import Iterable
 
 import duckdb
 
-TABLES = ("restaurants", "receipts", "weather", "profile_feed")
+TABLES = ("restaurants", "receipts", "weather", "profile_feed", "receipt_arrivals")
 
 
 def data_dir(scale: str) -> str:

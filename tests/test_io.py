@@ -7,6 +7,8 @@ import tempfile
 from thermotill.operators.geohash import geohash_enrichment
 from thermotill.plans.jobs import export_partitioned, read_partitioned, run_geohash_enrichment_job
 from thermotill.schemas import RESTAURANT_SCHEMA, WEATHER_SCHEMA
+from thermotill.sources.sinks import write_csv
+from thermotill.sources.tables import read_weather
 
 # Made-up restaurants for the test: an empty and a null city, a city named like a number, no latitude.
 ROWS = [
@@ -83,3 +85,25 @@ def test_geohash_neighbours_wrap_in_longitude_not_latitude(spark):
     )
     got = {(r.id, r.n_readings, r.avg_tmpr_c) for r in geohash_neighbor_enrichment(restaurants, weather).collect()}
     assert got == {(1, 1, 30.0)}
+
+
+def test_csv_keeps_empty_text_leading_zeros_and_line_breaks(spark):
+    base = tempfile.mkdtemp(prefix="thermotill-csv-")
+    # Made-up readings for the test: text that a reader could take for a number or for nothing.
+    rows = [(1.5, 48.86, 0.0, dt.date(2022, 7, 1), "", "01"), (2.5, None, None, None, None, "a\nb"), (3.5, 1.0, 2.0, None, " x ", None)]
+    weather = spark.createDataFrame(rows, WEATHER_SCHEMA)
+    write_csv(weather.select("country", "city", "wthr_date", "lat", "lng", "avg_tmpr_c"), f"{base}/w")
+    back = read_weather(spark, f"{base}/w").select(weather.columns)
+    assert back.schema == WEATHER_SCHEMA
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_geohash_job_keeps_text_as_it_is(spark):
+    base = tempfile.mkdtemp(prefix="thermotill-geo-")
+    # A made-up restaurant for the test.
+    write_csv(spark.createDataFrame([(1, 10, "007", 100, "01", "A", 48.86, 2.35)], RESTAURANT_SCHEMA), f"{base}/r")
+    write_csv(spark.createDataFrame(READINGS, WEATHER_SCHEMA), f"{base}/w")
+    run_geohash_enrichment_job(spark, f"{base}/r", f"{base}/w", f"{base}/out")
+    like = geohash_enrichment(spark.createDataFrame([], RESTAURANT_SCHEMA), spark.createDataFrame([], WEATHER_SCHEMA))
+    rows = read_partitioned(spark, f"{base}/out", like).collect()
+    assert [(row.franchise_name, row.country) for row in rows] == [("007", "01")] * 2

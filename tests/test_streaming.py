@@ -12,7 +12,7 @@ from thermotill.operators.sessions import service_sessions
 from thermotill.schemas import PROFILE_FEED_SCHEMA, PROFILE_SCHEMA, RECEIPT_SCHEMA
 from thermotill.sources.sinks import CSV_VERBATIM
 from thermotill.streaming import jobs
-from thermotill.streaming.io import await_query, read_keyed_table, read_table_stream, start_keyed
+from thermotill.streaming.io import await_query, keyed_table_writer, read_keyed_table, read_table_stream, start_keyed
 
 
 def _split_copy(spark, tables, name, parts):
@@ -161,3 +161,16 @@ def test_failed_stream_is_reported(spark):
     q = failing.writeStream.format("parquet").option("checkpointLocation", f"{base}/c").trigger(availableNow=True).start(f"{base}/o")
     with pytest.raises(Exception):
         await_query(q, 600)
+
+
+def test_keyed_tables_are_merged_into_snapshots(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="thermotill-keyed-"), "table")
+    write = keyed_table_writer(path, keys=("key",), snapshot_every=3)
+    batches = [[(n % 4, n), (None, -n)] for n in range(8)]
+    for number, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, "key long, value long"), number)
+    write(spark.createDataFrame(batches[5], "key long, value long"), 5)  # a batch that is repeated after a failure
+    snapshots = spark.read.parquet(f"{path}-snapshots")
+    assert {row.upto: row["count"] for row in snapshots.groupBy("upto").count().collect()} == {2: 4, 5: 5}
+    expected = {key: value for rows in batches for key, value in rows}
+    assert dict(map(tuple, read_keyed_table(spark, path, ("key",), ("value",)).collect())) == expected

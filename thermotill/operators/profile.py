@@ -83,6 +83,37 @@ def order_profile(receipts: DataFrame, weather: DataFrame, year: int = DEFAULT_Y
     return with_most_popular_order_type(out).select(*PROFILE_COLUMNS)
 
 
+def reconcile_profiles(feed: DataFrame, receipts: DataFrame, weather: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Compare streamed profile rows with the profile recomputed from receipts and weather.
+
+    Rows are the same when all 16 profile columns are, nulls included, so both sides meet in
+    one grouping over whole rows.  Per restaurant (as text) and day: ``feed_rows``,
+    ``batch_rows``, ``equal_rows``, the orders on both sides, and ``status``: ``only_feed``,
+    ``only_batch``, ``equal`` or ``different``.  Repeated feed rows count once.
+    """
+    ids = ("id", "franchise_id", "franchise_name", "restaurant_franchise_id")
+    batch = order_profile(receipts, weather, year).withColumns({name: F.col(name).cast("string") for name in ids})
+    sides = feed.select(*PROFILE_COLUMNS, F.lit(1).alias("feed"), F.lit(0).alias("batch")).unionByName(
+        batch.withColumns({"feed": F.lit(0), "batch": F.lit(1)})
+    )
+    rows = sides.groupBy(*PROFILE_COLUMNS).agg(F.max("feed").alias("feed"), F.max("batch").alias("batch"))
+    orders = sum((F.coalesce(name, F.lit(0)) for name in SIZE_COUNT_COLUMNS.values()), F.lit(0))
+    days = rows.groupBy("id", "date").agg(
+        F.sum("feed").alias("feed_rows"),
+        F.sum("batch").alias("batch_rows"),
+        F.sum(F.col("feed") * F.col("batch")).alias("equal_rows"),
+        F.sum(F.col("feed") * orders).alias("feed_orders"),
+        F.sum(F.col("batch") * orders).alias("batch_orders"),
+    )
+    status = (
+        F.when(F.col("batch_rows") == 0, "only_feed")
+        .when(F.col("feed_rows") == 0, "only_batch")
+        .when((F.col("equal_rows") == F.col("feed_rows")) & (F.col("equal_rows") == F.col("batch_rows")), "equal")
+        .otherwise("different")
+    )
+    return days.withColumn("status", status)
+
+
 def with_cold_drinks_promo(df: DataFrame, celsius: float = PROMO_THRESHOLD_C, column: str = "avg_tmpr_c") -> DataFrame:
     """Add ``promo_cold_drinks``: true strictly above ``celsius``, else false, never null (NaN is true)."""
     return df.withColumn("promo_cold_drinks", F.coalesce(F.col(column) > F.lit(float(celsius)), F.lit(False)))
@@ -170,3 +201,21 @@ SELECT *, pairs / (SELECT sum(pairs) FROM l) AS share FROM l
 
 # Reference SQL (DuckDB) for join_key_load.
 JOIN_KEY_LOAD_SQL = _join_key_load_sql()
+
+_ORDERS = " + ".join(f"coalesce({name}, 0)" for name in SIZE_COUNT_COLUMNS.values())
+
+# Reference SQL (DuckDB) for reconcile_profiles.
+RECONCILE_PROFILES_SQL = f"""
+WITH b AS (SELECT * REPLACE (CAST(id AS VARCHAR) AS id, CAST(franchise_id AS VARCHAR) AS franchise_id,
+                             CAST(restaurant_franchise_id AS VARCHAR) AS restaurant_franchise_id) FROM ({ORDER_PROFILE_SQL})),
+     f AS (SELECT DISTINCT {', '.join(PROFILE_COLUMNS)} FROM profile_feed),
+     e AS (SELECT * FROM f INTERSECT SELECT {', '.join(PROFILE_COLUMNS)} FROM b),
+     a AS (SELECT id, date, 1 AS f, 0 AS b, 0 AS e, {_ORDERS} AS fo, 0 AS bo FROM f
+           UNION ALL SELECT id, date, 0, 1, 0, 0, {_ORDERS} FROM b
+           UNION ALL SELECT id, date, 0, 0, 1, 0, 0 FROM e),
+     d AS (SELECT id, date, CAST(sum(f) AS BIGINT) AS feed_rows, CAST(sum(b) AS BIGINT) AS batch_rows, CAST(sum(e) AS BIGINT) AS equal_rows,
+                  CAST(sum(fo) AS BIGINT) AS feed_orders, CAST(sum(bo) AS BIGINT) AS batch_orders FROM a GROUP BY id, date)
+SELECT *, CASE WHEN batch_rows = 0 THEN 'only_feed' WHEN feed_rows = 0 THEN 'only_batch'
+               WHEN equal_rows = feed_rows AND equal_rows = batch_rows THEN 'equal' ELSE 'different' END AS status
+FROM d
+"""

@@ -22,7 +22,7 @@ from thermotill.operators.geohash import geohash_enrichment
 from thermotill.operators.profile import order_profile
 from thermotill.schemas import PROFILE_SCHEMA
 from thermotill.sources.sinks import write_csv, write_partitioned
-from thermotill.sources.tables import read_receipts, read_weather
+from thermotill.sources.tables import read_csv_table, read_receipts, read_weather
 from thermotill.streaming.jobs import start_promo_stream
 
 PARTITION_COLUMNS = ("country", "city")
@@ -39,7 +39,7 @@ def run_batch_job(
 
 def read_profile_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the batch job's CSV output with the profile schema."""
-    return spark.read.schema(PROFILE_SCHEMA).option("header", True).option("multiLine", True).csv(path)
+    return read_csv_table(spark, path, PROFILE_SCHEMA)
 
 
 def export_partitioned(df: DataFrame, path: str, by: Sequence[str] = PARTITION_COLUMNS) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermotill.functions.sql import register_sql_functions
 from thermotill.functions.sqltext import items_sql
-from thermotill.operators import demand, enrich, forecast, geohash, profile, quality, revenue, sampling, spatial, weather
+from thermotill.operators import arrivals, demand, enrich, forecast, geohash, places, profile, quality, revenue, sampling, spatial, weather
 from thermotill.plans.jobs import export_partitioned, read_partitioned
 from thermotill.sources.scratch import scratch_dir
 from thermotill.sources.tables import read_table
@@ -352,3 +352,41 @@ def daily_receipt_forecast(spark: SparkSession, tables: str) -> DataFrame:
 def order_profile_parquet_export(spark: SparkSession, tables: str) -> DataFrame:
     """The 2022 order profile written as Parquet partitioned by country and city, read back."""
     return _exported(spark, batch_order_profile(spark, tables))
+
+
+def order_profile_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """The restaurant-days touched by recent arrivals, recomputed and put into a stored order profile."""
+    log = read_table(spark, tables, "receipt_arrivals", ["id", "date_time", "received_at"])
+    table = f"{scratch_dir(spark, 'profile')}/months"
+    return arrivals.refresh_order_profile(table, _receipts(spark, tables), _weather(spark, tables), log)
+
+
+def revenue_restatement(spark: SparkSession, tables: str) -> DataFrame:
+    """Revenue per restaurant and day as first reported and after corrections."""
+    return arrivals.revenue_restatement(read_table(spark, tables, "receipt_arrivals"))
+
+
+def profile_feed_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Streamed profile rows against the profile recomputed from receipts and weather, per restaurant and day."""
+    feed = read_table(spark, tables, "profile_feed")
+    return profile.reconcile_profiles(feed, _receipts(spark, tables), _weather(spark, tables))
+
+
+def restaurant_coordinate_repair(spark: SparkSession, tables: str) -> DataFrame:
+    """Every restaurant row with missing and swapped coordinates repaired from its city."""
+    return places.repair_coordinates(_restaurants(spark, tables))
+
+
+def city_spelling_map(spark: SparkSession, tables: str) -> DataFrame:
+    """Every spelling of every city with its standard spelling."""
+    return places.city_spellings(_restaurants(spark, tables), _receipts(spark, tables))
+
+
+def weather_station_registry(spark: SparkSession, tables: str) -> DataFrame:
+    """Every weather station location with its first and last day, cell and geohash."""
+    return places.station_registry(_weather(spark, tables))
+
+
+def weather_neighbour_check(spark: SparkSession, tables: str) -> DataFrame:
+    """Every station's daily temperature beside the median of the stations within 25 km."""
+    return places.neighbour_check(_weather(spark, tables))

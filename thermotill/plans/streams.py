@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermotill.operators.arrivals import arrival_minutes, late_receipts
 from thermotill.operators.enrich import RECEIPT_COLUMNS
 from thermotill.operators.sessions import service_sessions
-from thermotill.schemas import PROFILE_FEED_SCHEMA, RECEIPT_SCHEMA, WEATHER_SCHEMA
+from thermotill.schemas import PROFILE_FEED_SCHEMA, RECEIPT_ARRIVAL_SCHEMA, RECEIPT_SCHEMA, WEATHER_SCHEMA
 from thermotill.sources.scratch import scratch_dir
 from thermotill.sources.tables import read_table
 from thermotill.streaming import jobs
@@ -33,9 +34,9 @@ def _weather_stream(spark: SparkSession, tables: str) -> DataFrame:
     return read_table_stream(spark, tables, "weather", WEATHER_SCHEMA)
 
 
-def _keyed(spark: SparkSession, updates: DataFrame, label: str) -> str:
+def _keyed(spark: SparkSession, updates: DataFrame, label: str, *keys: str) -> str:
     base = scratch_dir(spark, label)
-    await_query(start_keyed(updates, f"{base}/table", f"{base}/checkpoint", available_now=True))
+    await_query(start_keyed(updates, f"{base}/table", f"{base}/checkpoint", available_now=True, keys=keys))
     return f"{base}/table"
 
 
@@ -60,19 +61,19 @@ def stream_order_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_feed_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct streamed profile rows with their number of arrivals."""
-    table = _keyed(spark, jobs.copies_updates(_feed(spark, tables).select(*FEED_COLUMNS), FEED_COLUMNS), "feed-dedup")
+    table = _keyed(spark, jobs.copies_updates(_feed(spark, tables).select(*FEED_COLUMNS), FEED_COLUMNS), "feed-dedup", *FEED_COLUMNS)
     return jobs.read_copies(spark, table, FEED_COLUMNS)
 
 
 def stream_receipt_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct streamed receipt rows with their number of arrivals; corrections stay separate rows."""
-    table = _keyed(spark, jobs.copies_updates(_receipts(spark, tables).select(*RECEIPT_COLUMNS), RECEIPT_COLUMNS), "receipt-dedup")
+    table = _keyed(spark, jobs.copies_updates(_receipts(spark, tables).select(*RECEIPT_COLUMNS), RECEIPT_COLUMNS), "receipt-dedup", *RECEIPT_COLUMNS)
     return jobs.read_copies(spark, table, RECEIPT_COLUMNS)
 
 
 def stream_daily_promo_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Per country and profile day, streamed rows and promotion rows and restaurants."""
-    table = _keyed(spark, jobs.daily_promo_updates(_feed(spark, tables)), "promo-counts")
+    table = _keyed(spark, jobs.daily_promo_updates(_feed(spark, tables)), "promo-counts", "country", "date", "id")
     return jobs.read_daily_promo_counts(spark, table)
 
 
@@ -88,13 +89,13 @@ def stream_feed_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_receipt_hourly_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Receipts and gross per restaurant and clock hour, from the receipt stream."""
-    table = _keyed(spark, jobs.hourly_updates(_receipts(spark, tables)), "hourly")
+    table = _keyed(spark, jobs.hourly_updates(_receipts(spark, tables)), "hourly", "id", "window_start")
     return read_keyed_table(spark, table, ("id", "window_start"), ("window_end", "receipts", "gross"))
 
 
 def stream_city_sliding_revenue(spark: SparkSession, tables: str) -> DataFrame:
     """Receipts and gross per city in one-hour windows every 15 minutes, from the receipt stream."""
-    table = _keyed(spark, jobs.sliding_city_updates(_receipts(spark, tables)), "sliding")
+    table = _keyed(spark, jobs.sliding_city_updates(_receipts(spark, tables)), "sliding", "country", "city", "window_start")
     return read_keyed_table(spark, table, ("country", "city", "window_start"), ("window_end", "receipts", "gross"))
 
 
@@ -108,14 +109,14 @@ def stream_hot_restaurant_alerts(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_service_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """Service sessions per restaurant from the receipt stream's per-time totals."""
-    table = _keyed(spark, jobs.receipt_time_updates(_receipts(spark, tables)), "sessions")
+    table = _keyed(spark, jobs.receipt_time_updates(_receipts(spark, tables)), "sessions", "id", "date_time")
     events = read_keyed_table(spark, table, ("id", "date_time"), ("receipts", "gross"))
     return service_sessions(events)
 
 
 def stream_weather_cell_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Per-cell daily weather statistics merged as readings arrive."""
-    table = _keyed(spark, jobs.weather_cell_updates(_weather_stream(spark, tables)), "weather-upsert")
+    table = _keyed(spark, jobs.weather_cell_updates(_weather_stream(spark, tables)), "weather-upsert", "lat", "lng", "wthr_date")
     return read_keyed_table(
         spark, table, ("lat", "lng", "wthr_date"), ("n_readings", "avg_tmpr_c", "min_tmpr_c", "max_tmpr_c", "city")
     )
@@ -128,3 +129,14 @@ def stream_enriched_receipts(spark: SparkSession, tables: str) -> DataFrame:
     stream = jobs.enriched_receipt_stream(_receipts(spark, tables), weather)
     await_query(start_append(stream, f"{base}/out", f"{base}/checkpoint", available_now=True))
     return spark.read.parquet(f"{base}/out")
+
+
+def stream_late_receipt_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day, the receipts that arrived after receipts of later days, from the streamed delivery log.
+
+    The stream only keeps counts per arrival time and receipt day, which don't depend on how
+    rows fall into batches; lateness is worked out from those.
+    """
+    log = read_table_stream(spark, tables, "receipt_arrivals", RECEIPT_ARRIVAL_SCHEMA)
+    table = _keyed(spark, arrival_minutes(log), "arrivals", "received_at", "day")
+    return late_receipts(read_keyed_table(spark, table, ("received_at", "day"), ("receipts", "earliest", "latest")))

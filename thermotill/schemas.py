@@ -27,6 +27,16 @@ RECEIPT_SCHEMA = T.StructType(
     ]
 )
 
+RECEIPT_ARRIVAL_SCHEMA = T.StructType(
+    [
+        T.StructField("receipt_id", T.StringType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("date_time", T.TimestampNTZType()),
+        T.StructField("total_cost", T.DoubleType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+    ]
+)
+
 WEATHER_SCHEMA = T.StructType(
     [
         T.StructField("lng", T.DoubleType()),

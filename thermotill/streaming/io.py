@@ -3,14 +3,16 @@
 Keyed tables: stateful streams emit only the keys a micro-batch changed
 (update mode).  ``keyed_table_writer`` stores each batch's changed rows under
 ``batch=<id>``, overwriting that folder if the batch is replayed after a
-failure, so every batch lands exactly once.  ``read_keyed_table`` returns the
-latest row per key, which is the table's current state.
+failure, so every batch lands exactly once.  Every few batches the writer merges
+them into a snapshot with one row per key.  ``read_keyed_table`` takes the newest
+snapshot and the batches after it, so reading doesn't slow down as batches add up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from thermotill.sources.tables import CSV_READ_EXACT
 
+SNAPSHOT_EVERY = 20
+
 
 def read_stream(
     spark: SparkSession,
@@ -69,20 +73,51 @@ def await_query(query: StreamingQuery, timeout_s: float | None = None) -> None:
 
 
 def keyed_table_writer(
-    path: str, finish: Callable[[DataFrame], DataFrame] | None = None
+    path: str,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+    keys: Sequence[str] = (),
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that records each batch's changed keys, passed through ``finish``, under ``path``."""
+    """A ``foreachBatch`` function that records each batch's changed keys, passed through ``finish``, under ``path``.
+
+    With ``keys``, every ``snapshot_every`` batches are merged into the table's snapshot: keys
+    that changed are updated and new ones are added.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = finish(batch) if finish else batch
         rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+        if keys and (batch_id + 1) % snapshot_every == 0:
+            values = [name for name in rows.columns if name not in keys]
+            merged = read_keyed_table(batch.sparkSession, path, keys, values, before=batch_id)
+            merged.write.mode("overwrite").parquet(f"{_snapshots(path)}/upto={batch_id}")
 
     return write
 
 
-def read_keyed_table(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Current state of a keyed table: for each key, its row from the latest batch."""
+def _snapshots(path: str) -> str:
+    return f"{path.rstrip('/')}-snapshots"
+
+
+def read_keyed_table(
+    spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str], before: int | None = None
+) -> DataFrame:
+    """Current state of a keyed table: for each key, its row from the latest batch.
+
+    With ``before``, snapshots from that batch on are passed over.
+    """
     log = spark.read.parquet(path)
+    try:
+        snapshots = spark.read.parquet(_snapshots(path))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        usable = snapshots if before is None else snapshots.where(F.col("upto") < before)
+        newest = usable.agg(F.max("upto")).first()[0]
+        if newest is not None:
+            merged = snapshots.where(F.col("upto") == newest).withColumnRenamed("upto", "batch")
+            log = log.where(F.col("batch") > newest).unionByName(merged)
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("__v"))
     return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
 
@@ -94,9 +129,14 @@ def start_keyed(
     name: str | None = None,
     available_now: bool = False,
     finish: Callable[[DataFrame], DataFrame] | None = None,
+    keys: Sequence[str] = (),
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
-    """Start an update-mode aggregation that maintains the keyed table at ``table``; ``finish`` shapes each batch's rows."""
-    return start_updates(df, keyed_table_writer(table, finish), checkpoint, name, available_now)
+    """Start an update-mode aggregation that maintains the keyed table at ``table``.
+
+    ``finish`` shapes each batch's rows; ``keys`` lets the table be compacted into snapshots.
+    """
+    return start_updates(df, keyed_table_writer(table, finish, keys, snapshot_every), checkpoint, name, available_now)
 
 
 def start_updates(

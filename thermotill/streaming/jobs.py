@@ -123,7 +123,8 @@ def start_order_profile_stream(
         return counted.withColumn("most_popular_order_type", popular).select(*PROFILE_COLUMNS)
 
     updates = order_size_updates(receipts, year)
-    return start_keyed(updates, table, checkpoint, available_now=available_now, finish=profile)
+    keys = (*RESTAURANT_COLUMNS, "date", "avg_tmpr_c")
+    return start_keyed(updates, table, checkpoint, available_now=available_now, finish=profile, keys=keys)
 
 
 def read_order_profile(spark: SparkSession, table: str) -> DataFrame:
