@@ -8,7 +8,7 @@ import pytest
 from thermotill.operators.profile import order_profile, with_cold_drinks_promo
 from thermotill.plans.jobs import main, read_profile_csv
 from thermotill.sources.sinks import write_csv
-from thermotill.streaming.jobs import read_promo_output
+from thermotill.live.jobs import read_promo_output
 
 
 @pytest.fixture(scope="module")

@@ -10,8 +10,8 @@ from thermotill.schemas import PROFILE_FEED_SCHEMA, RECEIPT_SCHEMA, WEATHER_SCHE
 from thermotill.sources.scratch import scratch_dir
 from thermotill.sources.sinks import write_csv
 from thermotill.sources.tables import CSV_READ_EXACT
-from thermotill.streaming import jobs
-from thermotill.streaming.io import await_query
+from thermotill.live import jobs
+from thermotill.live.io import await_query
 
 TEXTS = ["two\nlines", 'a "quoted" word', "back\\slash", "", None, "  spaces ", "comma, and\r\nreturn"]
 

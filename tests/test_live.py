@@ -11,8 +11,8 @@ from thermotill.operators.profile import order_profile, with_cold_drinks_promo
 from thermotill.operators.sessions import service_sessions
 from thermotill.schemas import PROFILE_FEED_SCHEMA, PROFILE_SCHEMA, RECEIPT_SCHEMA
 from thermotill.sources.sinks import CSV_VERBATIM
-from thermotill.streaming import jobs
-from thermotill.streaming.io import await_query, keyed_table_writer, read_keyed_table, read_table_stream, start_keyed
+from thermotill.live import jobs
+from thermotill.live.io import await_query, keyed_table_writer, read_keyed_table, read_table_stream, start_keyed
 
 
 def _split_copy(spark, tables, name, parts):

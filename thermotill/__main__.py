@@ -1,4 +1,4 @@
-"""``python -m thermotill``: run the batch, streaming or geohash job."""
+"""``python -m thermotill``: run the batch, stream or geohash job."""
 
 import sys
 

@@ -1,4 +1,4 @@
-"""Streaming jobs.
+"""Stream jobs.
 
 Each ``*_stream`` function turns an input stream into the rows a job emits;
 each ``start_*`` function starts the job with a checkpoint so that a restart
@@ -34,7 +34,7 @@ from thermotill.operators.weather import WEATHER_COLUMNS, cell_day_temperature,
 from thermotill.schemas import PROFILE_FEED_SCHEMA, PROMO_OUTPUT_SCHEMA
 from thermotill.sources.sinks import CSV_VERBATIM
 from thermotill.sources.tables import CSV_READ_EXACT
-from thermotill.streaming.io import (
+from thermotill.live.io import (
     keyed_table_writer,
     read_keyed_table,
     read_stream,
@@ -93,7 +93,7 @@ def read_promo_output(spark: SparkSession, target: str) -> DataFrame:
 
 
 def order_size_updates(receipts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Streaming counts of each order size per restaurant and day; coordinates are those of the weather cell."""
+    """Live counts of each order size per restaurant and day; coordinates are those of the weather cell."""
     r = prepare_receipts(receipts.select(*RESTAURANT_COLUMNS, "total_cost", "date_time"), year)
     r = drop_missing_coordinates(r).withColumn("order_size", order_size(items_count("total_cost")))
     counts = [F.count_if(F.col("order_size") == F.lit(label)).alias(name) for label, name in SIZE_COUNT_COLUMNS.items()]
@@ -138,7 +138,7 @@ def read_order_profile(spark: SparkSession, table: str) -> DataFrame:
 
 
 def copies_updates(stream: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Streaming count of arrivals per distinct row over ``columns`` (nulls equal, text exact)."""
+    """Live count of arrivals per distinct row over ``columns`` (nulls equal, text exact)."""
     return stream.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
@@ -151,7 +151,7 @@ def read_copies(spark: SparkSession, table: str, columns: tuple[str, ...]) -> Da
 
 
 def daily_promo_updates(feed: DataFrame) -> DataFrame:
-    """Streaming rows and promotion rows per country, day and restaurant."""
+    """Live rows and promotion rows per country, day and restaurant."""
     flagged = with_cold_drinks_promo(feed.where(F.col("date").isNotNull()))
     return flagged.groupBy("country", "date", "id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("promo_cold_drinks").alias("promo_rows")
@@ -230,7 +230,7 @@ def _dated(receipts: DataFrame) -> DataFrame:
 
 
 def hourly_updates(receipts: DataFrame) -> DataFrame:
-    """Streaming receipts and gross per restaurant and clock hour of receipt time."""
+    """Live receipts and gross per restaurant and clock hour of receipt time."""
     g = _dated(receipts).groupBy("id", F.window("date_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("receipts"), F.sum("total_cost").alias("gross")
     )
@@ -238,7 +238,7 @@ def hourly_updates(receipts: DataFrame) -> DataFrame:
 
 
 def sliding_city_updates(receipts: DataFrame, length: str = "60 minutes", slide: str = "15 minutes") -> DataFrame:
-    """Streaming receipts and gross per city in sliding windows of receipt time."""
+    """Live receipts and gross per city in sliding windows of receipt time."""
     g = _dated(receipts).groupBy("country", "city", F.window("date_time", length, slide).alias("w")).agg(
         F.count(F.lit(1)).alias("receipts"), F.sum("total_cost").alias("gross")
     )
@@ -248,7 +248,7 @@ def sliding_city_updates(receipts: DataFrame, length: str = "60 minutes", slide:
 
 
 def hot_restaurant_updates(receipts: DataFrame) -> DataFrame:
-    """Streaming receipts per restaurant and clock hour with the smallest city and country seen."""
+    """Live receipts per restaurant and clock hour with the smallest city and country seen."""
     g = _dated(receipts).groupBy("id", F.window("date_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("receipts"), F.min("country").alias("country"), F.min("city").alias("city")
     )
@@ -289,7 +289,7 @@ def read_hot_restaurant_alerts(spark: SparkSession, counts: str, alerts: str) ->
 
 
 def receipt_time_updates(receipts: DataFrame) -> DataFrame:
-    """Streaming receipts and gross per restaurant and receipt time, the input of service sessions."""
+    """Live receipts and gross per restaurant and receipt time, the input of service sessions."""
     return _dated(receipts).groupBy("id", "date_time").agg(
         F.count(F.lit(1)).alias("receipts"), F.sum("total_cost").alias("gross")
     )
@@ -299,7 +299,7 @@ def receipt_time_updates(receipts: DataFrame) -> DataFrame:
 
 
 def weather_cell_updates(weather: DataFrame) -> DataFrame:
-    """Streaming per-cell daily statistics; identical readings count once even across batches."""
+    """Live per-cell daily statistics; identical readings count once even across batches."""
     w = weather.select(*WEATHER_COLUMNS).where(
         F.col("lat").isNotNull() & F.col("lng").isNotNull() & F.col("wthr_date").isNotNull()
     )

@@ -23,7 +23,7 @@ from thermotill.operators.profile import order_profile
 from thermotill.schemas import PROFILE_SCHEMA
 from thermotill.sources.sinks import write_csv, write_partitioned
 from thermotill.sources.tables import read_csv_table, read_receipts, read_weather
-from thermotill.streaming.jobs import start_promo_stream
+from thermotill.live.jobs import start_promo_stream
 
 PARTITION_COLUMNS = ("country", "city")
 

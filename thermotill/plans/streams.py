@@ -16,8 +16,8 @@ from thermotill.operators.sessions import service_sessions
 from thermotill.schemas import PROFILE_FEED_SCHEMA, RECEIPT_ARRIVAL_SCHEMA, RECEIPT_SCHEMA, WEATHER_SCHEMA
 from thermotill.sources.scratch import scratch_dir
 from thermotill.sources.tables import read_table
-from thermotill.streaming import jobs
-from thermotill.streaming.io import await_query, read_keyed_table, read_table_stream, start_append, start_keyed
+from thermotill.live import jobs
+from thermotill.live.io import await_query, read_keyed_table, read_table_stream, start_append, start_keyed
 
 FEED_COLUMNS = tuple(f.name for f in PROFILE_FEED_SCHEMA.fields)
 
