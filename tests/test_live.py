@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from thermotill.operators.profile import order_profile, with_cold_drinks_promo
 from thermotill.operators.sessions import service_sessions
-from thermotill.schemas import PROFILE_FEED_SCHEMA, PROFILE_SCHEMA, RECEIPT_SCHEMA
+from thermotill.schemas import PROFILE_FEED_SCHEMA, PROFILE_SCHEMA, RECEIPT_ARRIVAL_SCHEMA, RECEIPT_SCHEMA
 from thermotill.sources.sinks import CSV_VERBATIM
 from thermotill.live import jobs
+from thermotill.plans import streams
 from thermotill.live.io import await_query, keyed_table_writer, read_keyed_table, read_table_stream, start_keyed
 
 
@@ -174,3 +175,17 @@ def test_keyed_tables_are_merged_into_snapshots(spark):
     assert {row.upto: row["count"] for row in snapshots.groupBy("upto").count().collect()} == {2: 4, 5: 5}
     expected = {key: value for rows in batches for key, value in rows}
     assert dict(map(tuple, read_keyed_table(spark, path, ("key",), ("value",)).collect())) == expected
+
+
+def test_promo_sales_independent_of_batches_and_restarts(spark, tables_odd):
+    base = tempfile.mkdtemp(prefix="thermotill-stream-")
+    whole = streams.stream_promo_sales(spark, tables_odd)
+    feeds, logs = _split_copy(spark, tables_odd, "profile_feed", 4), _split_copy(spark, tables_odd, "receipt_arrivals", 3)
+    for _ in range(2):  # the second start finds every delivery once more
+        feed = read_table_stream(spark, feeds, "profile_feed", PROFILE_FEED_SCHEMA, max_files_per_trigger=1)
+        log = read_table_stream(spark, logs, "receipt_arrivals", RECEIPT_ARRIVAL_SCHEMA, max_files_per_trigger=1)
+        for query in jobs.start_promo_sales_streams(feed, log, f"{base}/d", f"{base}/s", f"{base}/c", available_now=True):
+            await_query(query, 600)
+        assert _same(jobs.read_promo_sales(spark, f"{base}/d", f"{base}/s"), whole)
+        again = spark.read.parquet(os.path.join(tables_odd, "receipt_arrivals.parquet"))
+        again.write.mode("append").parquet(os.path.join(logs, "receipt_arrivals.parquet"))

@@ -28,7 +28,7 @@ from thermotill.operators.enrich import (
     prepare_receipts,
     prepare_weather,
 )
-from thermotill.operators.profile import PROFILE_COLUMNS, SIZE_COUNT_COLUMNS, with_cold_drinks_promo
+from thermotill.operators.profile import PROFILE_COLUMNS, PROMO_THRESHOLD_C, SIZE_COUNT_COLUMNS, with_cold_drinks_promo
 from thermotill.operators.quality import reasons
 from thermotill.operators.weather import WEATHER_COLUMNS, cell_day_temperature, valid_temperature
 from thermotill.schemas import PROFILE_FEED_SCHEMA, PROMO_OUTPUT_SCHEMA
@@ -169,6 +169,51 @@ def read_daily_promo_counts(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+# Sales on days with and without the promotion.
+
+FEED_DAY_KEYS = ("id", "date")
+SALE_KEYS = ("id", "date", "receipt_id")
+
+
+def promo_day_updates(feed: DataFrame) -> DataFrame:
+    """Live promotion flag per restaurant and profile day: whether any row of the feed is warm enough."""
+    warm = F.coalesce(F.max(F.col("avg_tmpr_c") > PROMO_THRESHOLD_C), F.lit(False))
+    return feed.where(F.col("date").isNotNull()).groupBy("id", "date").agg(warm.alias("promo_cold_drinks"))
+
+
+def sale_updates(arrivals: DataFrame) -> DataFrame:
+    """Live current cost per receipt and day: the one delivered last (ties: the larger), null if none has a cost."""
+    timed = arrivals.where(F.col("date_time").isNotNull())
+    cost = F.when(~F.isnan("total_cost"), F.col("total_cost"))
+    version = F.when(cost.isNotNull(), F.struct("received_at", "total_cost"))
+    sales = timed.groupBy("id", F.col("date_time").cast("date").alias("date"), "receipt_id").agg(F.max(version).alias("current"))
+    return sales.select(*SALE_KEYS, F.col("current.total_cost").alias("total_cost"))
+
+
+def start_promo_sales_streams(
+    feed: DataFrame, arrivals: DataFrame, days: str, sales: str, checkpoint: str, available_now: bool = False
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Keep promotion days and current receipt costs in two keyed tables.
+
+    The streams share nothing, so either may run ahead, stop or restart without the other;
+    ``read_promo_sales`` brings their current states together.
+    """
+    return (
+        start_keyed(promo_day_updates(feed), days, f"{checkpoint}/days", available_now=available_now, keys=FEED_DAY_KEYS),
+        start_keyed(sale_updates(arrivals), sales, f"{checkpoint}/sales", available_now=available_now, keys=SALE_KEYS),
+    )
+
+
+def read_promo_sales(spark: SparkSession, days: str, sales: str) -> DataFrame:
+    """Receipts and revenue of every restaurant-day in the feed that has deliveries, with its promotion flag."""
+    flags = read_keyed_table(spark, days, FEED_DAY_KEYS, ("promo_cold_drinks",)).withColumnRenamed("id", "feed_id")
+    sold = read_keyed_table(spark, sales, SALE_KEYS, ("total_cost",)).groupBy("id", "date").agg(
+        F.count(F.lit(1)).alias("receipts"), F.sum("total_cost").alias("revenue")
+    )
+    joined = sold.withColumn("feed_id", F.col("id").cast("string")).join(flags, ["feed_id", "date"])
+    return joined.select("id", "date", "promo_cold_drinks", "receipts", "revenue")
+
+
 # Validation of the profile feed on arrival.
 
 
@@ -404,3 +449,15 @@ CITY_SLIDING_REVENUE_SQL = _SQL["sliding"]
 HOT_RESTAURANT_ALERTS_SQL = _SQL["hot"]
 WEATHER_CELL_UPSERT_SQL = _SQL["weather_upsert"]
 ENRICHED_RECEIPT_STREAM_SQL = _SQL["enriched"]
+
+# Reference SQL (DuckDB) for the promotion sales streams.
+PROMO_SALES_SQL = """
+WITH f AS (SELECT id, date, coalesce(bool_or(avg_tmpr_c > 25), false) AS promo FROM profile_feed WHERE date IS NOT NULL GROUP BY 1, 2),
+     a AS (SELECT id, CAST(date_time AS DATE) AS date, receipt_id, received_at,
+                  CASE WHEN NOT isnan(total_cost) THEN total_cost END AS cost FROM receipt_arrivals WHERE date_time IS NOT NULL),
+     c AS (SELECT id, date, receipt_id, cost FROM a
+           QUALIFY row_number() OVER (PARTITION BY id, date, receipt_id
+                                      ORDER BY cost IS NULL, received_at DESC NULLS LAST, cost DESC) = 1)
+SELECT c.id, c.date, f.promo AS promo_cold_drinks, count(*) AS receipts, sum(c.cost) AS revenue
+FROM c JOIN f ON f.id = CAST(c.id AS VARCHAR) AND f.date = c.date GROUP BY ALL
+"""

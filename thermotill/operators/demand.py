@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermotill.functions.geo import snap
-from thermotill.functions.orders import items_count, order_size, real_total_cost
-from thermotill.functions.sqltext import cost_size_sql, in_year_sql, snap_sql
+from thermotill.functions.orders import items_count, most_popular, order_size, real_total_cost
+from thermotill.functions.sqltext import cost_size_sql, in_year_sql, most_popular_sql, snap_sql
 from thermotill.operators.enrich import DEFAULT_YEAR, filter_year
+from thermotill.operators.profile import SIZE_COUNT_COLUMNS
 from thermotill.operators.weather import WARM_C, cell_day_temperature
+from thermotill.sources.scratch import scratch_dir
 
 CELL_DAY = ("day", "clat", "clng")
 
@@ -103,6 +105,93 @@ def restaurant_day_temperatures(
     )
 
 
+def weather_adjusted_performance(receipts: DataFrame, weather: DataFrame, width: float = 5.0, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per restaurant and month of ``year``: receipts against those expected from its usual level, weekdays and weather.
+
+    A restaurant's usual level is its mean receipts on days with a temperature.  All restaurants
+    together show how much a weekday at a temperature band lifts or lowers that level.
+    """
+    days = restaurant_day_temperatures(receipts, weather, year).where(F.col("t").isNotNull())
+    own = Window.partitionBy("id")  # at most a year of days
+    days = days.select(
+        "id",
+        F.trunc("day", "month").alias("month"),
+        "receipts",
+        F.avg("receipts").over(own).alias("usual"),
+        F.weekday("day").alias("weekday"),
+        F.floor(F.round("t", 6) / width).alias("band"),
+    )
+    factors = days.groupBy("weekday", "band").agg(F.avg(F.col("receipts") / F.col("usual")).alias("factor"))
+    out = days.join(factors, ["weekday", "band"]).groupBy("id", "month").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("receipts").alias("receipts"),
+        F.sum(F.col("usual") * F.col("factor")).alias("expected"),
+    )
+    return out.withColumn("performance", F.col("receipts") / F.col("expected"))
+
+
+def receipts_once(receipts: DataFrame) -> DataFrame:
+    """One row per receipt id, with ``settled``: whether its rows agree on restaurant, place, amounts and time.
+
+    Values are those of the settled receipts; a receipt without a time is never settled.
+    Plain minima and maxima combine before the shuffle, however often a receipt was repeated.
+    """
+    columns = ("id", "lat", "lng", "total_cost", "discount", "date_time")
+    bounds = [f(c).alias(f"{name}_{c}") for c in columns for name, f in (("min", F.min), ("max", F.max), ("n", F.count))]
+    rows = receipts.groupBy("receipt_id").agg(F.count(F.lit(1)).alias("n_rows"), *bounds)
+    settled = F.col("n_date_time") > 0
+    for c in columns:
+        filled = (F.col(f"n_{c}") == F.col("n_rows")) & (F.col(f"min_{c}") == F.col(f"max_{c}"))
+        settled = settled & F.coalesce(filled | (F.col(f"n_{c}") == 0), F.lit(False))
+    return rows.select("receipt_id", *[F.col(f"max_{c}").alias(c) for c in columns], settled.alias("settled"))
+
+
+def restaurant_day_report(settled: DataFrame, weather: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """One row per restaurant and day of ``year``: order sizes, net revenue, temperature and promotion flag.
+
+    ``settled`` holds each receipt once.  Orders with an erroneous cost are counted, but bring no revenue.
+    """
+    r = _receipt_cells(settled, year).withColumn("order_size", order_size(items_count("total_cost")))
+    usable = F.col("order_size") != "Erroneous"
+    sizes = {name: F.count_if(F.col("order_size") == label) for label, name in SIZE_COUNT_COLUMNS.items()}
+    cells = r.groupBy("id", *CELL_DAY).agg(
+        F.count(F.lit(1)).alias("receipts"),
+        *[count.alias(name) for name, count in sizes.items()],
+        _sum_where(usable, real_total_cost("total_cost", "discount")).alias("net_revenue"),
+    )
+    warm = F.col("t").isNotNull()
+    mean = _sum_where(warm, F.col("receipts") * F.col("t")) / _sum_where(warm, F.col("receipts"))
+    days = _with_temperature(cells, weather, year).groupBy("id", F.col("day").alias("date")).agg(
+        *[F.sum(name).alias(name) for name in ("receipts", *sizes, "net_revenue")], F.round(mean, 6).alias("avg_tmpr_c")
+    )
+    return days.select(
+        "id",
+        "date",
+        "receipts",
+        *sizes,
+        most_popular("tiny_orders", "small_orders", "medium_orders", "large_orders").alias("most_popular_order_type"),
+        "net_revenue",
+        "avg_tmpr_c",
+        F.coalesce(F.col("avg_tmpr_c") > WARM_C, F.lit(False)).alias("promo_cold_drinks"),
+    )
+
+
+def write_restaurant_days(
+    receipts: DataFrame, weather: DataFrame, table: str, set_aside: str, year: int = DEFAULT_YEAR
+) -> None:
+    """Replace the restaurant-day report at ``table``, and write all rows of unsettled receipts to ``set_aside``.
+
+    Receipts are brought together once, in the session's scratch folder; both outputs read that.
+    """
+    work = f"{scratch_dir(receipts.sparkSession, 'receipts-once')}/rows"
+    rows = receipts_once(receipts)
+    rows.write.partitionBy("settled").parquet(work)
+    once = receipts.sparkSession.read.schema(rows.schema).parquet(work)
+    unsettled = once.where("not settled").select("receipt_id")
+    receipts.join(unsettled, "receipt_id", "left_semi").select(*receipts.columns).write.mode("overwrite").parquet(set_aside)
+    restaurant_day_report(once.where("settled"), weather, year).write.mode("overwrite").parquet(table)
+
+
 def warm_day_uplift(receipts: DataFrame, weather: DataFrame, warm_c: float = WARM_C, year: int = DEFAULT_YEAR) -> DataFrame:
     """Per restaurant: mean receipts on warm days against other days of ``year`` with a temperature."""
     days = restaurant_day_temperatures(receipts, weather, year).where(F.col("t").isNotNull())
@@ -296,3 +385,28 @@ WITH r AS (SELECT *, CAST(date_time AS DATE) AS day, {_RLAT} AS clat, {_RLNG} AS
 SELECT b.receipt_id, b.id, b.day, b.weather_day, CAST(b.day - b.weather_day AS INT) AS lag_days, t.t AS avg_tmpr_c
 FROM best b LEFT JOIN {_TEMPS} t ON t.clat = b.clat AND t.clng = b.clng AND t.day = b.weather_day
 """
+
+# Reference SQL (DuckDB) for weather_adjusted_performance.
+WEATHER_ADJUSTED_PERFORMANCE_SQL = f"""
+WITH d AS (SELECT id, day, receipts, dayofweek(day) AS weekday, floor(round(t, 6) / 5) AS band,
+                  avg(receipts) OVER (PARTITION BY id) AS usual FROM {_ID_DAYS} WHERE t IS NOT NULL),
+     f AS (SELECT weekday, band, avg(receipts / usual) AS factor FROM d GROUP BY ALL)
+SELECT id, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS days, CAST(sum(receipts) AS BIGINT) AS receipts,
+       sum(usual * factor) AS expected, sum(receipts) / sum(usual * factor) AS performance
+FROM d JOIN f USING (weekday, band) GROUP BY 1, 2
+"""
+
+# Reference SQL (DuckDB) for restaurant_day_report over all receipts.
+RESTAURANT_DAY_REPORT_SQL = f"""
+WITH v AS (SELECT DISTINCT receipt_id, id, lat, lng, total_cost, discount, date_time FROM receipts),
+     s AS (SELECT *, CAST(date_time AS DATE) AS date, {_RLAT} AS clat, {_RLNG} AS clng, {cost_size_sql('total_cost')} AS size
+           FROM v WHERE {_Y} AND receipt_id IN (SELECT receipt_id FROM v GROUP BY 1 HAVING count(*) = 1)),
+     d AS (SELECT id, date, count(*) AS receipts,
+                  {", ".join(f"count(*) FILTER (size = '{label}') AS {name}" for label, name in SIZE_COUNT_COLUMNS.items())},
+                  sum({_NET}) FILTER (size <> 'Erroneous') AS net_revenue, round(avg(t.t), 6) AS avg_tmpr_c
+           FROM s LEFT JOIN {_TEMPS} t ON s.date = t.day AND s.clat = t.clat AND s.clng = t.clng GROUP BY 1, 2)
+SELECT id, date, receipts, {", ".join(SIZE_COUNT_COLUMNS.values())},
+       {most_popular_sql(*list(SIZE_COUNT_COLUMNS.values())[1:])} AS most_popular_order_type,
+       net_revenue, avg_tmpr_c, coalesce(avg_tmpr_c > 25, false) AS promo_cold_drinks
+FROM d
+"""

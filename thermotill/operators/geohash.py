@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermotill.functions.geo import geohash_bits, geohash_indexes, haversine_km, with_geohash
-from thermotill.functions.sqltext import geohash_index_sql, geohash_sql, haversine_sql
-from thermotill.operators.enrich import RESTAURANT_COLUMNS, drop_missing_coordinates
+from thermotill.functions.geo import geohash_bits, geohash_from_indexes, geohash_indexes, haversine_km, with_geohash
+from thermotill.functions.sqltext import geohash_index_sql, geohash_sql, haversine_sql, in_year_sql
+from thermotill.operators.enrich import DEFAULT_YEAR, RESTAURANT_COLUMNS, drop_missing_coordinates, filter_year
 from thermotill.operators.weather import usable_readings
 
 
@@ -181,6 +181,33 @@ def geohash_neighbor_enrichment(restaurants: DataFrame, weather: DataFrame, prec
     )
 
 
+def shareable_demand_map(
+    receipts: DataFrame, year: int = DEFAULT_YEAR, precision: int = 5, min_restaurants: int = 5
+) -> DataFrame:
+    """Receipts and revenue of ``year`` per geohash cell, where every cell covers at least ``min_restaurants``.
+
+    Cells with fewer pass their receipts to the cell one character shorter, up to a single
+    character; what is still too few then is withheld.  Receipts are summed per cell and
+    restaurant first, and a cell that passes its rows on has fewer than ``min_restaurants`` of them.
+    """
+    r = drop_missing_coordinates(filter_year(receipts, "date_time", year).select("id", "lat", "lng", "total_cost", "date_time"))
+    lng_idx, lat_idx = geohash_indexes("lat", "lng", precision)
+    cost = F.when(~F.isnan("total_cost"), F.col("total_cost"))
+    rows = r.groupBy(lng_idx.alias("li"), lat_idx.alias("ti"), "id").agg(F.count(F.lit(1)).alias("receipts"), F.sum(cost).alias("revenue"))
+    rows = rows.select(geohash_from_indexes("li", "ti", precision).alias("geohash"), "id", "receipts", "revenue", F.lit(True).alias("small"))
+    for length in range(precision, 0, -1):
+        if length < precision:
+            cell = F.when(F.col("small"), F.substring("geohash", 1, length)).otherwise(F.col("geohash"))
+            rows = rows.groupBy(cell.alias("geohash"), "id", "small").agg(
+                F.sum("receipts").alias("receipts"), F.sum("revenue").alias("revenue")
+            )
+        restaurants = F.count(F.lit(1)).over(Window.partitionBy("geohash", "small"))
+        rows = rows.withColumn("small", F.col("small") & (restaurants < min_restaurants))
+    return rows.where(~F.col("small")).groupBy("geohash").agg(
+        F.count(F.lit(1)).alias("restaurants"), F.sum("receipts").alias("receipts"), F.sum("revenue").alias("revenue")
+    )
+
+
 def _geohash_enrichment_sql(precision: int = 4) -> str:
     gr = geohash_sql("r.lat", "r.lng", precision, "duckdb")
     gw = geohash_sql("w.lat", "w.lng", precision, "duckdb")
@@ -259,3 +286,24 @@ GROUP BY rl.id, rl.lat, rl.lng, wl.wthr_date
 
 # Reference SQL (DuckDB) for geohash_neighbor_enrichment.
 GEOHASH_NEIGHBOR_ENRICHMENT_SQL = _neighbor_sql()
+
+
+def _demand_map_sql(precision: int = 5, min_restaurants: int = 5) -> str:
+    steps = [
+        f"""r{precision} AS (SELECT id, total_cost, {geohash_sql('lat', 'lng', precision, 'duckdb')} AS g FROM receipts
+        WHERE lat IS NOT NULL AND lng IS NOT NULL AND {in_year_sql('date_time', DEFAULT_YEAR)})"""
+    ]
+    for n in range(precision, 0, -1):
+        steps.append(f"p{n} AS (SELECT g FROM r{n} GROUP BY g HAVING count(DISTINCT id) >= {min_restaurants})")
+        steps.append(f"r{n - 1} AS (SELECT id, total_cost, g[:{n - 1}] AS g FROM r{n} WHERE g NOT IN (SELECT g FROM p{n}))")
+    published = " UNION ALL ".join(f"SELECT * FROM r{n} WHERE g IN (SELECT g FROM p{n})" for n in range(1, precision + 1))
+    return f"""
+WITH {", ".join(steps)}
+SELECT g AS geohash, count(DISTINCT id) AS restaurants, count(*) AS receipts,
+       sum(total_cost) FILTER (NOT isnan(total_cost)) AS revenue
+FROM ({published}) GROUP BY g
+"""
+
+
+# Reference SQL (DuckDB) for shareable_demand_map over view ``receipts``.
+SHAREABLE_DEMAND_MAP_SQL = _demand_map_sql()

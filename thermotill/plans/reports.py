@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermotill.functions.sql import register_sql_functions
 from thermotill.functions.sqltext import items_sql
-from thermotill.operators import arrivals, demand, enrich, forecast, geohash, places, profile, quality, revenue, sampling, spatial, weather
+from thermotill.operators import arrivals, demand, enrich, forecast, geohash, places, profile, quality, revenue, sampling, spatial, trends, weather
 from thermotill.plans.jobs import export_partitioned, read_partitioned
 from thermotill.sources.scratch import scratch_dir
 from thermotill.sources.tables import read_table
@@ -390,3 +390,30 @@ def weather_station_registry(spark: SparkSession, tables: str) -> DataFrame:
 def weather_neighbour_check(spark: SparkSession, tables: str) -> DataFrame:
     """Every station's daily temperature beside the median of the stations within 25 km."""
     return places.neighbour_check(_weather(spark, tables))
+
+
+def restaurant_day_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The nightly restaurant-day report as written; receipts set aside go to a folder beside it."""
+    base = scratch_dir(spark, "restaurant-days")
+    demand.write_restaurant_days(_receipts(spark, tables), _weather(spark, tables), f"{base}/report", f"{base}/set-aside")
+    return spark.read.parquet(f"{base}/report")
+
+
+def weather_adjusted_performance(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly receipts per restaurant against those its usual level, weekdays and weather let expect."""
+    return demand.weather_adjusted_performance(_receipts(spark, tables), _weather(spark, tables))
+
+
+def promotion_control_restaurants(spark: SparkSession, tables: str) -> DataFrame:
+    """For each restaurant, the five of its city whose daily receipts move most like its own."""
+    return trends.promotion_control_restaurants(_receipts(spark, tables))
+
+
+def demand_level_shifts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per restaurant, the day of 2022 on which its usual number of receipts changed most."""
+    return trends.demand_level_shifts(_receipts(spark, tables))
+
+
+def shareable_demand_map(spark: SparkSession, tables: str) -> DataFrame:
+    """2022 receipts and revenue per geohash cell, merged until each covers five restaurants."""
+    return geohash.shareable_demand_map(_receipts(spark, tables))

@@ -140,3 +140,13 @@ def stream_late_receipt_audit(spark: SparkSession, tables: str) -> DataFrame:
     log = read_table_stream(spark, tables, "receipt_arrivals", RECEIPT_ARRIVAL_SCHEMA)
     table = _keyed(spark, arrival_minutes(log), "arrivals", "received_at", "day")
     return late_receipts(read_keyed_table(spark, table, ("received_at", "day"), ("receipts", "earliest", "latest")))
+
+
+def stream_promo_sales(spark: SparkSession, tables: str) -> DataFrame:
+    """Receipts and revenue per restaurant-day with its promotion flag, from the streamed feed and deliveries."""
+    base = scratch_dir(spark, "promo-sales")
+    outputs = f"{base}/days", f"{base}/sales"
+    log = read_table_stream(spark, tables, "receipt_arrivals", RECEIPT_ARRIVAL_SCHEMA)
+    for query in jobs.start_promo_sales_streams(_feed(spark, tables), log, *outputs, f"{base}/checkpoint", available_now=True):
+        await_query(query)
+    return jobs.read_promo_sales(spark, *outputs)
