@@ -63,6 +63,18 @@ def test_token_counts_equal_the_library(spark, words):
     assert rows[7].over_limit and not rows[0].over_limit
 
 
+def test_token_counts_of_long_unbroken_runs(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    rng = random.Random(8)
+    periods = ["a", "=", "-=", "abc", "ha", "日本", "\u2581", " ", "é", "www."]
+    texts = [(p * 9000)[: rng.randint(250, 9000)] for p in periods for _ in range(3)]
+    texts += ["x" + texts[0] + "b" + texts[1], "".join(rng.choices("abcde", k=5000)), "a" * 256, "a" * 257, "a " * 400 + "a" * 3000]
+    model = tokenizer("piece_bpe_32k.model")
+    rows = {r.doc_id: r.n_tokens for r in count_tokens(frame(spark, texts), model).collect()}
+    assert [rows[i] for i in range(len(texts))] == [len(ids) for ids in SentencePieceProcessor(model_file=model).encode(texts)]
+
+
 def test_packing_round_trip(spark, words):
     from tokenizers import Tokenizer
 

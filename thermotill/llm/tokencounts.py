@@ -8,11 +8,13 @@ transducer: a state holds the unfinished suffix (the part that a longer piece
 could still extend) with the last token at each place in it, and a transition
 carries how many tokens the prefix gains or loses.
 
-A text is cut into chunks, which run in lockstep, each from the same assumed
-state.  A chunk whose start differs from the end of the one before it is run
-again from that end, until all neighbours agree; long runs without a gap between
-words can take several such passes.  States and transitions are compiled when
-first met and kept for later texts.
+A text is cut into chunks.  A chunk's state map says, for a state before it, the
+state after it and the tokens emitted between.  Maps are worked out in lockstep for
+the states that chunks can begin with: the start state, and every state in which
+a chunk before can end.  Equal chunks share one map, so a long run of one character
+needs no more than one.  A parallel prefix scan then composes the maps, twice as
+many chunks in every round, into the count of the whole text.  States and
+transitions are compiled when first met and kept for later texts.
 """
 
 from __future__ import annotations
@@ -76,6 +78,13 @@ class _Transitions:
         self.used += 1
 
 
+def _ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all half-open ranges, one after the other, and the range each belongs to."""
+    sizes = high - low
+    of = np.repeat(np.arange(len(low)), sizes)
+    return np.arange(len(of)) + (low - np.cumsum(sizes) + sizes)[of], of
+
+
 class CountTransducer:
     """Counts the tokens that a sentencepiece merge vocabulary with byte fallback gives a text.
 
@@ -192,6 +201,49 @@ class CountTransducer:
         back[order] = np.arange(len(order))
         return states[back], counts[back]
 
+    def _state_maps(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray, links: np.ndarray) -> tuple:
+        """The state maps of chunks: sorted (chunk, state) keys, end states and tokens emitted.
+
+        ``links`` are sorted pairs of chunks of which the second can follow the first; every state
+        in which the first ends is in the map of the second.
+        """
+        keys = np.arange(len(starts), dtype=np.int64) << 32 | self.start
+        known = ends = counts = np.zeros(0, dtype=np.int64)
+        while len(keys):
+            chunks = keys >> 32
+            reached, emitted = self._run(symbols, starts[chunks], sizes[chunks], keys & 0xFFFFFFFF)
+            known, ends, counts = (np.concatenate(p) for p in ((known, keys), (ends, reached), (counts, emitted)))
+            low, high = (np.searchsorted(links[:, 0], chunks, side) for side in ("left", "right"))
+            link, of = _ranges(low, high)
+            keys = np.setdiff1d(links[link, 1] << 32 | reached[of], known)
+        order = np.argsort(known)
+        return known[order], ends[order], counts[order]
+
+    def _count_runs(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray, fixed: np.ndarray) -> np.ndarray:
+        """Tokens of each run of chunks; a run begins, in the start state, at a ``fixed`` chunk."""
+        seen: dict[bytes, int] = {}
+        spans = zip(starts.tolist(), (starts + sizes).tolist())
+        same = np.array([seen.setdefault(symbols[a:b].tobytes(), len(seen)) for a, b in spans], dtype=np.int64)
+        first = np.unique(same, return_index=True)[1]
+        inner = np.flatnonzero(~fixed)
+        links = np.unique(np.stack([same[inner - 1], same[inner]], axis=1), axis=0)
+        keys, ends, counts = self._state_maps(symbols, starts[first], sizes[first], links)
+
+        # Every chunk gets the entries of its map; each entry leads to one of the next chunk, or to the end of the run.
+        low, high = np.searchsorted(keys, same << 32), np.searchsorted(keys, (same + 1) << 32)
+        entry, chunk = _ranges(low, high)
+        shift = np.cumsum(high - low) - high  # from a key's place to its entry in a chunk
+        end = len(entry)
+        after = np.full(end + 1, end)
+        going = np.flatnonzero(np.append(~fixed[1:], False)[chunk])
+        following = chunk[going] + 1
+        after[going] = np.searchsorted(keys, same[following] << 32 | ends[entry[going]]) + shift[following]
+        totals = np.append(counts[entry], 0)
+        while (after < end).any():  # prefix scan: from here on every entry spans twice as many chunks
+            totals, after = totals + totals[after], after[after]
+        heads = np.flatnonzero(fixed)
+        return totals[np.searchsorted(keys, same[heads] << 32 | self.start) + shift[heads]]
+
     def count(self, texts: list[str]) -> np.ndarray:
         """Tokens of each whole text."""
         if len(self.states) > MAX_STATES:
@@ -214,17 +266,11 @@ class CountTransducer:
         settled = np.zeros(len(symbols) + 1, dtype=bool)
         settled[first] = settled[words] = True
         fixed = settled[starts]
-        begun = np.full(len(starts), self.start, dtype=np.int64)
-        ends, counts = self._run(symbols, starts, sizes, begun)
-        while True:  # a chunk starts where the one before it ended
-            wanted = np.where(fixed, self.start, np.append(self.start, ends[:-1])) if len(starts) else begun
-            wrong = np.flatnonzero(wanted != begun)
-            if not len(wrong):
-                break
-            begun[wrong] = wanted[wrong]
-            ends[wrong], counts[wrong] = self._run(symbols, starts[wrong], sizes[wrong], begun[wrong])
-        total = np.concatenate([[0], np.cumsum(counts)])
-        return np.diff(total[np.searchsorted(starts, first)])
+        if not len(starts):
+            return np.zeros(len(texts), dtype=np.int64)
+        runs = self._count_runs(symbols, starts, sizes, fixed)
+        total = np.concatenate([[0], np.cumsum(runs)])
+        return np.diff(total[np.searchsorted(starts[fixed], first)])
 
 
 @lru_cache(maxsize=2)
