@@ -4,7 +4,7 @@ import math
 import random
 
 from thermotill.functions.geo import EARTH_RADIUS_KM
-from thermotill.operators.spatial import within_distance
+from thermotill.operators.spatial import nearest_weather_station, restaurant_site_clusters, within_distance
 
 
 def haversine(lat1, lng1, lat2, lng2):
@@ -44,3 +44,27 @@ def test_radius_join_equals_brute_force(spark):
             if abs(haversine(a, b, c, d) - radius) < 1e-6
         }
         assert got ^ want <= borderline, radius
+
+
+def test_remote_places_find_the_nearest_station(spark):
+    rng = random.Random(5)
+    stations = [(rng.uniform(-60, 80), rng.uniform(-180, 180)) for _ in range(60)] + [(90.0, 0.0), (10.0, 180.0)]
+    stations += [(rng.uniform(47, 49), rng.uniform(7, 9)) for _ in range(60)]
+    places = [(i, rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(150)]
+    places += [(200, -90.0, 0.0), (201, 90.0, 50.0), (202, 0.0, -180.0), (203, 0.0, 180.0), (204, 48.0, 8.0)]
+    found = nearest_weather_station(
+        spark.createDataFrame(places, "id long, lat double, lng double"),
+        spark.createDataFrame(stations, "lat double, lng double"),
+    ).collect()
+    assert sorted(r.id for r in found) == sorted(i for i, _, _ in places)
+    for r in found:
+        least = min(haversine(r.lat, r.lng, *station) for station in stations)
+        assert math.isclose(r.distance_km, least, abs_tol=1e-6), r
+
+
+def test_sites_join_places_through_shared_restaurants(spark):
+    rows = [(5, 1.0, 1.0), (3, 1.0, 1.0), (9, 1.001, 1.0), (9, 50.0, 1.0), (2, 50.001, 1.0), (4, 70.0, 1.0), (7, None, 1.0)]
+    rows += [(6, math.nan, 1.0), (8, math.nan, 1.0)]
+    found = restaurant_site_clusters(spark.createDataFrame(rows, "id long, lat double, lng double")).collect()
+    groups = {r.id: (r.site_id, r.site_size) for r in found}
+    assert groups == {2: (2, 4), 3: (2, 4), 5: (2, 4), 9: (2, 4), 4: (4, 1), 6: (6, 1), 8: (8, 1)}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from thermotill.functions.geo import snap
 from thermotill.functions.orders import items_count, most_popular, order_size, real_total_cost
 from thermotill.functions.sqltext import cost_size_sql, in_year_sql, most_popular_sql, snap_sql
-from thermotill.operators.enrich import DEFAULT_YEAR, filter_year
+from thermotill.operators.enrich import DEFAULT_YEAR, as_date, filter_year
 from thermotill.operators.profile import SIZE_COUNT_COLUMNS
 from thermotill.operators.weather import WARM_C, cell_day_temperature
 from thermotill.sources.scratch import scratch_dir
@@ -279,7 +279,9 @@ def asof_weather_fill(receipts: DataFrame, weather: DataFrame, max_lag_days: int
     keys = r.where(F.col("clat").isNotNull() & F.col("clng").isNotNull()).select(*CELL_DAY).distinct()
     candidates = keys.select(*CELL_DAY, F.explode(F.sequence(F.lit(0), F.lit(max_lag_days))).alias("lag"))
     candidates = candidates.withColumn("wday", F.date_sub("day", F.col("lag")))
-    temps = cell_day_temperature(weather).select(
+    wday = as_date(weather, "wthr_date")
+    first = F.date_sub(F.lit(f"{year}-01-01").cast("date"), max_lag_days)
+    temps = cell_day_temperature(weather.where((wday >= first) & (wday <= F.lit(f"{year}-12-31").cast("date")))).select(
         F.col("wthr_date").alias("wday"), F.col("lat").alias("clat"), F.col("lng").alias("clng"), F.col("avg_tmpr_c").alias("t")
     )
     hits = candidates.join(temps, ["wday", "clat", "clng"], "inner")

@@ -22,8 +22,10 @@ from thermotill.operators.enrich import DEFAULT_YEAR, filter_year
 from thermotill.operators.weather import usable_readings
 
 KM_PER_DEGREE = math.pi * EARTH_RADIUS_KM / 180.0
-# Search radii of the nearest-station rounds; the last reaches every point on the sphere.
-NEAREST_RADII_KM = (25.0, 100.0, 400.0, 1600.0, 6400.0, math.pi * EARTH_RADIUS_KM + 1.0)
+# Search radii of the nearest-station rounds; farther stations are found by narrowing cells.
+NEAREST_RADII_KM = (25.0, 100.0, 400.0)
+# Widths of those cells, in quarter degrees: 20, 4, 1 and 0.25 degrees.
+NARROWING_CELLS = (80, 16, 4, 1)
 
 
 def _grid(radius_km: float) -> tuple[float, int, int]:
@@ -105,13 +107,65 @@ def _nearest(pairs: DataFrame, keys: Sequence[str], right_coords: tuple[str, str
     )
 
 
+def _narrowing_cell(lat: str, lng: str, width: int) -> Column:
+    """The cell of a point; cells of a smaller width that divides ``width`` lie wholly inside it."""
+    quarters = (F.least(F.floor((F.col(lat) + 90.0) * 4), F.lit(719)), F.floor((F.col(lng) + 180.0) * 4))
+    return F.struct(*[F.floor(q / width).alias(name) for q, name in zip(quarters, ("row", "col"))])
+
+
+def _nearest_at_any_distance(locations: DataFrame, stations: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The nearest station of each location, however far, without measuring every pair.
+
+    Cells of locations are matched with cells of stations, then both are split
+    into smaller ones.  All points of a cell lie within ``reach`` of its centre,
+    so a pair of cells whose centres are more than four times that farther apart
+    than the closest pair of the same location cell can't hold a nearest station.
+    Only points of the cells that remain are measured.
+    """
+    pairs = None
+    for width in NARROWING_CELLS:
+        half = math.radians(width / 8.0)
+        reach = 2.0 * EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(2.0) * math.sin(half / 2.0)))
+        outer = width if pairs is None else previous
+        near = locations.select(
+            _narrowing_cell("lat", "lng", outer).alias("near_outer"), _narrowing_cell("lat", "lng", width).alias("near")
+        ).distinct()
+        far = stations.select(
+            _narrowing_cell("station_lat", "station_lng", outer).alias("far_outer"),
+            _narrowing_cell("station_lat", "station_lng", width).alias("far"),
+        ).distinct()
+        if pairs is None:
+            # The sphere has only 162 of the widest cells.
+            every = far.agg(F.collect_list("far").alias("all"))
+            met = near.join(F.broadcast(every)).select("near", F.explode("all").alias("far"))
+        else:
+            met = pairs.join(near, "near_outer").join(far, "far_outer").select("near", "far")
+        centres = [
+            (F.col(f"{side}.{part}") + 0.5) * (width / 4.0) - shift
+            for side in ("near", "far")
+            for part, shift in (("row", 90.0), ("col", 180.0))
+        ]
+        met = met.withColumn("apart", haversine_km(*centres))
+        closest = F.min("apart").over(Window.partitionBy("near"))
+        kept = met.withColumn("closest", closest).where(F.col("apart") <= F.col("closest") + 4.0 * reach + 1e-6)
+        pairs = kept.select(F.col("near").alias("near_outer"), F.col("far").alias("far_outer")).checkpoint()
+        previous = width
+    points = locations.withColumn("near_outer", _narrowing_cell("lat", "lng", previous)).join(pairs, "near_outer")
+    points = points.join(
+        stations.withColumn("far_outer", _narrowing_cell("station_lat", "station_lng", previous)), "far_outer"
+    )
+    measured = points.withColumn("distance_km", haversine_km("lat", "lng", "station_lat", "station_lng"))
+    return _nearest(measured, keys, ("station_lat", "station_lng"))
+
+
 def nearest_weather_station(restaurants: DataFrame, weather: DataFrame, radii_km: Sequence[float] = NEAREST_RADII_KM) -> DataFrame:
     """For each restaurant location, the nearest station location (any date) and its distance.
 
     Rounds search growing radii; a location is settled in the first round that
     finds any station, since every station beyond the radius is farther than
     the one found.  Settled locations leave the search, and the unsettled ones
-    are checkpointed between rounds.  The last radius spans the sphere.
+    are checkpointed between rounds.  What has no station within the last radius
+    is searched for by narrowing cells.
     """
     locs = restaurants.select("id", "lat", "lng").where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).distinct()
     stations = (
@@ -133,6 +187,12 @@ def nearest_weather_station(restaurants: DataFrame, weather: DataFrame, radii_km
         pending = pending.join(found.select(*keys), list(keys), "left_anti").checkpoint()
         if pending.isEmpty():
             break
+    remote = pending.where(~F.isnan("lat") & ~F.isnan("lng"))
+    if not remote.isEmpty():
+        heard = stations.where(~F.isnan("station_lat") & ~F.isnan("station_lng"))
+        found = _nearest_at_any_distance(remote, heard, keys).checkpoint()
+        settled.append(found)
+        pending = pending.join(found.select(*keys), list(keys), "left_anti")
     # A location with a NaN coordinate is equally far (NaN) from every station: the tie rule decides.
     first = stations.agg(F.min(F.struct("station_lat", "station_lng"))).scalar()
     settled.append(
@@ -171,7 +231,7 @@ def receipts_nearest_reading(receipts: DataFrame, weather: DataFrame, radius_km:
     r = filter_year(receipts.select("receipt_id", "id", "lat", "lng", "date_time"), "date_time", year)
     r = r.withColumn("day", F.to_date("date_time"))
     located = r.select("day", "lat", "lng").where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-    stations = station_days(weather).select(
+    stations = station_days(weather, year).select(
         F.col("wthr_date").alias("day"), F.col("lat").alias("station_lat"), F.col("lng").alias("station_lng"), "avg_tmpr_c"
     )
     near = within_distance(
@@ -222,6 +282,21 @@ def nearby_restaurant_pairs(restaurants: DataFrame, radius_km: float = 0.5) -> D
     )
 
 
+def _site_links(restaurants: DataFrame, link_km: float) -> DataFrame:
+    """Links, both ways round, that join restaurants into the same groups as all close pairs would.
+
+    The smallest id of each location stands for it: other ids there link to it,
+    and only distinct locations are measured against each other.
+    """
+    sites = _restaurant_sites(restaurants)
+    places = sites.groupBy("lat", "lng").agg(F.min("id").alias("first")).where(~F.isnan("lat") & ~F.isnan("lng"))
+    others = places.select(F.col("first").alias("dst"), F.col("lat").alias("r_lat"), F.col("lng").alias("r_lng"))
+    between = within_distance(places, others, link_km).select(F.col("first").alias("src"), "dst")
+    at_place = sites.join(places, ["lat", "lng"]).select(F.col("id").alias("src"), F.col("first").alias("dst"))
+    links = between.unionByName(at_place).where("src != dst")
+    return links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10000) -> DataFrame:
     """Label each vertex ``id`` with the smallest id of its connected component.
 
@@ -250,8 +325,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 def restaurant_site_clusters(restaurants: DataFrame, link_km: float = 0.2) -> DataFrame:
     """Sites: connected components of restaurants linked when some rows lie within ``link_km``."""
     ids = _restaurant_sites(restaurants).select("id").distinct()
-    links = _close_id_pairs(restaurants, link_km).select(F.col("id_a").alias("src"), F.col("id_b").alias("dst")).distinct()
-    labels = connected_components(ids, links)
+    labels = connected_components(ids, _site_links(restaurants, link_km))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("site_size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("site_id"), "site_size")
 
