@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermotill.llm.decontamination import find_contamination
 from thermotill.llm.language import keep_known_languages, train_languages
@@ -33,18 +34,26 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return keep_known_languages(docs, train_languages(docs))
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """Documents with a ``__row_key``: their id or, where that is null, a number from 2^62 up made from their text."""
+    from_text = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    return docs.withColumn("__row_key", F.coalesce("doc_id", from_text))
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of every group of near duplicates."""
+    """Keep one document of every group of near duplicates; of rows with equal id and text, one."""
     use_small_batches(spark)
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+    rows = _identified(docs)
+    copies = near_duplicates(rows, key="__row_key").where("not kept").select("__row_key")
+    return rows.join(copies, "__row_key", "left_anti").dropDuplicates(["__row_key", "text"]).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     use_small_batches(spark)
-    leaks = find_contamination(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = _identified(docs)
+    leaks = find_contamination(rows, read_table(spark, folder, "benchmark"), key="__row_key").select("__row_key").distinct()
+    return rows.join(leaks, "__row_key", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
