@@ -37,12 +37,16 @@ def geohash_enrichment(restaurants: DataFrame, weather: DataFrame, precision: in
     the inner join lets adaptive execution split a hot cell on either side,
     and the unmatched rows come from an anti-join against the distinct weather
     cells, listed from the coordinates alone.  A reading meets every restaurant
-    of its cell, so the short readings are dealt out evenly before they multiply.
+    of its cell, so readings that arrive in fewer splits than there are cores are
+    dealt out before they multiply; larger inputs are only moved by the join.
     """
     r = with_geohash(drop_missing_coordinates(restaurants.select(*RESTAURANT_COLUMNS)), precision)
     w = with_geohash(drop_missing_coordinates(weather.select("lat", "lng", "avg_tmpr_c", "wthr_date")), precision)
     cells = w.select("geohash").distinct()
-    w = w.select("geohash", "avg_tmpr_c", "wthr_date").repartition(weather.sparkSession.sparkContext.defaultParallelism)
+    w = w.select("geohash", "avg_tmpr_c", "wthr_date")
+    cores = weather.sparkSession.sparkContext.defaultParallelism
+    if weather.select("lat").rdd.getNumPartitions() < cores:
+        w = w.repartition(cores)
     columns = (*RESTAURANT_COLUMNS, "geohash", "avg_tmpr_c", "wthr_date")
     matched = r.join(w, "geohash", "inner").select(*columns)
     unmatched = r.join(cells, "geohash", "left_anti").select(
