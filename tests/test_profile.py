@@ -108,7 +108,9 @@ def test_text_dates_parse_and_junk_drops(spark):
         text.schema,
     )
     text.unionByName(junk).write.option("header", True).csv(f"{base}/receipts")
-    loaded = read_receipts(spark, f"{base}/receipts")
-    assert dict(loaded.dtypes)["date_time"] == "string"
-    got = {tuple(r) for r in order_profile(loaded, weather).collect()}
-    assert {(str(r[0]),) + r[1:] for r in got} == {(str(r[0]),) + r[1:] for r in EXPECTED}
+    declared, inferred = read_receipts(spark, f"{base}/receipts"), read_receipts(spark, f"{base}/receipts", schema=None)
+    assert dict(declared.dtypes)["date_time"] == "timestamp_ntz"
+    assert dict(inferred.dtypes)["date_time"] == "string"
+    for loaded in (declared, inferred):
+        got = {tuple(r) for r in order_profile(loaded, weather).collect()}
+        assert {(str(r[0]),) + r[1:] for r in got} == {(str(r[0]),) + r[1:] for r in EXPECTED}
