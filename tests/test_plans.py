@@ -2,7 +2,7 @@
 
 import pytest
 
-from thermotill.operators import geohash, quality, weather
+from thermotill.operators import geohash, quality, revenue, weather
 from thermotill.plans import reports
 from thermotill.sources.tables import read_table
 
@@ -74,3 +74,16 @@ def test_steps_stay_in_the_jvm(spark, tables_small, name):
     plan = _plan(getattr(steps, name)(spark, tables_small))
     for node in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert node not in plan, f"{name} uses {node}"
+
+
+def test_rolling_revenue_moves_only_daily_totals(spark):
+    """The calendar is filled in place: totals move once by restaurant and day and once by restaurant."""
+    receipts = spark.sql(
+        "SELECT id, CAST(day AS TIMESTAMP_NTZ) AS date_time, 5.0D AS total_cost FROM range(3), "
+        "(SELECT explode(array('2022-01-01', '2022-01-04', '2022-01-12')) AS day)"
+    )
+    rolling = revenue.restaurant_rolling_revenue(receipts.repartition(4))
+    assert _plan(rolling).count("Exchange hashpartitioning") == 2
+    rows = rolling.where("id = 1").orderBy("day").collect()
+    assert [r.receipts for r in rows] == [1, 0, 0, 1, 0, 0, 0, 0, 0, 0, 0, 1]
+    assert [r.rolling_7d for r in rows] == [5.0] * 3 + [10.0] * 4 + [5.0] * 3 + [0.0, 5.0]

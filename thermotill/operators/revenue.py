@@ -105,21 +105,21 @@ def restaurant_rolling_revenue(receipts: DataFrame, days: int = 7, year: int = D
     """Per restaurant and day of ``year``: receipts, gross and the trailing ``days``-day gross.
 
     Every calendar day between a restaurant's first and last receipt day gets
-    a row.  The calendar is a bounded ``sequence`` per restaurant, merged with
-    the daily totals by one aggregation instead of a join.
+    a row.  Each day with receipts adds the idle days up to the next one, so
+    the calendar grows where the daily totals lie and not in a few tasks.
     """
     r = filter_year(receipts, "date_time", year)
     daily = r.groupBy("id", _day().alias("day")).agg(
         F.count(F.lit(1)).alias("receipts"), F.sum("total_cost").alias("gross")
     )
-    calendar = (
-        daily.groupBy("id")
-        .agg(F.min("day").alias("first"), F.max("day").alias("last"))
-        .select("id", F.explode(F.sequence("first", "last")).alias("day"))
-        .select("id", "day", F.lit(0).cast("bigint").alias("receipts"), F.lit(None).cast("double").alias("gross"))
-    )
-    full = daily.unionByName(calendar).groupBy("id", "day").agg(
-        F.sum("receipts").cast("bigint").alias("receipts"), F.coalesce(F.sum("gross"), F.lit(0.0)).alias("gross")
+    before_next = F.date_sub(F.lead("day").over(Window.partitionBy("id").orderBy("day")), 1)
+    spans = daily.withColumn("last", F.coalesce(before_next, "day"))
+    open_day = F.col("date") == F.col("day")
+    full = spans.withColumn("date", F.explode(F.sequence("day", "last"))).select(
+        "id",
+        F.col("date").alias("day"),
+        F.when(open_day, F.col("receipts")).otherwise(0).cast("bigint").alias("receipts"),
+        F.when(open_day & F.col("gross").isNotNull(), F.col("gross")).otherwise(0.0).alias("gross"),
     )
     w = Window.partitionBy("id").orderBy(F.unix_date("day")).rangeBetween(-(days - 1), 0)
     return full.withColumn("rolling_7d", F.sum("gross").over(w))
