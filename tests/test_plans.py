@@ -4,6 +4,7 @@ import pytest
 
 from thermotill.operators import geohash, quality, revenue, weather
 from thermotill.plans import reports
+from thermotill.plans.jobs import export_partitioned, read_partitioned
 from thermotill.sources.tables import read_table
 
 BATCH_REPORTS = [
@@ -87,3 +88,18 @@ def test_rolling_revenue_moves_only_daily_totals(spark):
     rows = rolling.where("id = 1").orderBy("day").collect()
     assert [r.receipts for r in rows] == [1, 0, 0, 1, 0, 0, 0, 0, 0, 0, 0, 1]
     assert [r.rolling_7d for r in rows] == [5.0] * 3 + [10.0] * 4 + [5.0] * 3 + [0.0, 5.0]
+
+
+def test_enrichment_rows_are_written_where_they_are_made(spark, tmp_path):
+    """A busy cell: 200 restaurants and 5,000 readings make a million rows, but only packed inputs are moved."""
+    restaurants = spark.range(200).selectExpr(
+        "id", "id AS franchise_id", "'f' AS franchise_name", "id AS restaurant_franchise_id", "'FR' AS country", "'Paris' AS city",
+        "48.85D AS lat", "2.35D AS lng",
+    )
+    readings = spark.range(5000).selectExpr("48.86D AS lat", "2.36D AS lng", "id / 10D AS avg_tmpr_c", "date_add(date'2022-01-01', int(id)) AS wthr_date")
+    rows = geohash.geohash_enrichment(restaurants, readings)
+    lines = _plan(rows).splitlines()
+    assert min(i for i, x in enumerate(lines) if "Exchange" in x) > max(i for i, x in enumerate(lines) if "Generate explode" in x)
+    export_partitioned(rows, str(tmp_path / "rows"), gather=False)
+    back = read_partitioned(spark, str(tmp_path / "rows"), rows)
+    assert back.count() == back.select("id", "wthr_date").distinct().count() == 1_000_000

@@ -7,6 +7,7 @@ reading of its cell on every day.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +18,11 @@ from thermotill.functions.sqltext import geohash_index_sql, geohash_sql, haversi
 from thermotill.operators.enrich import DEFAULT_YEAR, RESTAURANT_COLUMNS, drop_missing_coordinates, filter_year
 from thermotill.operators.weather import usable_readings
 
+# The enrichment packs this many rows of a cell into one array and lets a task unpack about this many pairs.
+RESTAURANTS_PER_ARRAY = 128
+READINGS_PER_ARRAY = 4096
+ROWS_PER_TASK = 1_000_000
+
 
 def geohash_cells(restaurants: DataFrame, precisions: Sequence[int] = (3, 4, 5)) -> DataFrame:
     """Every restaurant row tagged with its geohash at each precision, as ``geohash_<p>`` columns."""
@@ -27,35 +33,37 @@ def geohash_cells(restaurants: DataFrame, precisions: Sequence[int] = (3, 4, 5))
     )
 
 
+def _packed(rows: DataFrame, keys: Sequence[str], order: str, size: int, columns: Sequence[str], name: str) -> DataFrame:
+    """Rows of equal ``keys`` packed into arrays ``name`` of at most ``size`` rows, numbered in ``<name>_part``."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(order)) - 1
+    parts = rows.withColumn(f"{name}_part", F.floor(place / size))
+    return parts.groupBy(*keys, f"{name}_part").agg(F.collect_list(F.struct(*columns)).alias(name))
+
+
 def geohash_enrichment(restaurants: DataFrame, weather: DataFrame, precision: int = 4) -> DataFrame:
     """Left-join restaurants with coordinates to every reading of the same geohash cell.
 
     Rows with a null coordinate are dropped on both sides.  A restaurant row
     with no reading in its cell gets one row with null weather columns.
 
-    The left join is planned as an inner join plus the unmatched restaurants:
-    the inner join lets adaptive execution split a hot cell on either side,
-    and the unmatched rows come from an anti-join against the distinct weather
-    cells, listed from the coordinates alone.  A reading meets every restaurant
-    of its cell, so readings that arrive in fewer splits than there are cores are
-    dealt out before they multiply; larger inputs are only moved by the join.
+    A busy cell makes far more rows than it takes in, so both sides are packed
+    into arrays before they meet.  The packed pairs are dealt out by country and
+    city, in as many tasks as the counted rows need, and are unpacked only there:
+    the rows can be written by country and city without moving them again.
     """
+    pairs = geohash_density(restaurants, weather, precision).agg(F.sum("join_rows")).first()[0] or 0
+    tasks = max(weather.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs / ROWS_PER_TASK))
     r = with_geohash(drop_missing_coordinates(restaurants.select(*RESTAURANT_COLUMNS)), precision)
     w = with_geohash(drop_missing_coordinates(weather.select("lat", "lng", "avg_tmpr_c", "wthr_date")), precision)
-    cells = w.select("geohash").distinct()
-    w = w.select("geohash", "avg_tmpr_c", "wthr_date")
-    cores = weather.sparkSession.sparkContext.defaultParallelism
-    if weather.select("lat").rdd.getNumPartitions() < cores:
-        w = w.repartition(cores)
-    columns = (*RESTAURANT_COLUMNS, "geohash", "avg_tmpr_c", "wthr_date")
-    matched = r.join(w, "geohash", "inner").select(*columns)
-    unmatched = r.join(cells, "geohash", "left_anti").select(
-        *RESTAURANT_COLUMNS,
-        "geohash",
-        F.lit(None).cast("double").alias("avg_tmpr_c"),
-        F.lit(None).cast("date").alias("wthr_date"),
-    )
-    return matched.unionByName(unmatched)
+    place = ("country", "city", "geohash")
+    own = [c for c in RESTAURANT_COLUMNS if c not in place]
+    r = _packed(r, place, "id", RESTAURANTS_PER_ARRAY, own, "outlets")
+    w = _packed(w, ["geohash"], "wthr_date", READINGS_PER_ARRAY, ["avg_tmpr_c", "wthr_date"], "readings")
+    met = r.join(w, "geohash", "left").repartition(tasks, "country", "city", "outlets_part", "readings_part")
+    outlets = met.select(*place, "readings", F.explode("outlets").alias("outlet"))
+    rows = outlets.select(*place, "outlet", F.explode_outer("readings").alias("reading"))
+    columns = [F.col(c) if c in place else F.col(f"outlet.{c}") for c in RESTAURANT_COLUMNS]
+    return rows.select(*columns, "geohash", "reading.avg_tmpr_c", "reading.wthr_date")
 
 
 def geohash_density(restaurants: DataFrame, weather: DataFrame, precision: int = 4) -> DataFrame:

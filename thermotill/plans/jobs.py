@@ -42,9 +42,12 @@ def read_profile_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_table(spark, path, PROFILE_SCHEMA)
 
 
-def export_partitioned(df: DataFrame, path: str, by: Sequence[str] = PARTITION_COLUMNS) -> None:
-    """Write ``df`` as Parquet partitioned by ``by``; a rerun replaces only the partitions it writes."""
-    write_partitioned(df, path, by)
+def export_partitioned(df: DataFrame, path: str, by: Sequence[str] = PARTITION_COLUMNS, gather: bool = True) -> None:
+    """Write ``df`` as Parquet partitioned by ``by``; a rerun replaces only the partitions it writes.
+
+    ``gather=False`` is for rows already dealt out by country and city, such as the geohash enrichment.
+    """
+    write_partitioned(df, path, by, gather)
 
 
 def read_partitioned(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
