@@ -156,7 +156,7 @@ def sink_parquet_partitioned(spark: SparkSession, tables: str) -> DataFrame:
     """The geohash enrichment written as Parquet partitioned by country and city, read back."""
     rows = geohash.geohash_enrichment(read_table(spark, tables, "restaurants"), _weather(spark, tables))
     path = f"{scratch_dir(spark, 'parquet-sink')}/enriched"
-    export_partitioned(rows, path)
+    export_partitioned(rows, path, gather=False)
     return read_partitioned(spark, path, rows)
 
 
