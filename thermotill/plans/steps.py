@@ -162,11 +162,13 @@ def sink_parquet_partitioned(spark: SparkSession, tables: str) -> DataFrame:
 
 def sink_dynamic_overwrite(spark: SparkSession, tables: str) -> DataFrame:
     """A rerun writing only some partitions: all partitions are read back, the rewritten ones replaced."""
-    rows = geohash.geohash_enrichment(read_table(spark, tables, "restaurants"), _weather(spark, tables))
+    restaurants = read_table(spark, tables, "restaurants")
+    rows = geohash.geohash_enrichment(restaurants, _weather(spark, tables))
     path = f"{scratch_dir(spark, 'dynamic-sink')}/enriched"
-    export_partitioned(rows, path)
-    first_country = rows.agg(F.min("country")).scalar()
-    export_partitioned(rows.where(F.col("country") == first_country), path)
+    export_partitioned(rows, path, gather=False)
+    # Every restaurant with coordinates has rows, so the first country is known without them.
+    first_country = enrich.drop_missing_coordinates(restaurants).agg(F.min("country")).first()[0]
+    export_partitioned(rows.where(F.col("country") == first_country), path, gather=False)
     return read_partitioned(spark, path, rows)
 
 
