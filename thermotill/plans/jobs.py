@@ -77,7 +77,7 @@ def run_geohash_enrichment_job(
     if rejected_path:
         missing = restaurants.exceptAll(drop_missing_coordinates(restaurants))
         missing.write.mode("overwrite").parquet(rejected_path)
-    export_partitioned(geohash_enrichment(restaurants, weather, precision), output_path)
+    export_partitioned(geohash_enrichment(restaurants, weather, precision), output_path, gather=False)
 
 
 def _session(mode: str) -> SparkSession:
