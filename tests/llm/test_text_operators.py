@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from thermotill.llm import decontamination
 from thermotill.llm.decontamination import find_contamination
-from thermotill.llm.language import identify_languages, keep_known_languages, train_languages
+from thermotill.llm.language import identify_languages, keep_known_languages, kneser_ney, train_languages
 from thermotill.llm.labelled_pages import labelled_pages
 from thermotill.llm.maintext import PageNodes, extract_main_text, fit_main_text
 from thermotill.llm.neardup import near_duplicates
@@ -431,3 +432,16 @@ def test_empty_tables_give_empty_results(spark):
         extract_main_text(pages),
     ]
     assert [result.count() for result in results] == [0] * len(results)
+
+
+def test_language_models_are_estimated_without_wide_copies():
+    """The counted grams pass through one process, which holds only a few columns beside them."""
+    grams = np.unique(np.random.default_rng(1).integers(97, 123, (60_000, 5)).astype(np.int32), axis=0)
+    owners = np.arange(len(grams), dtype=np.int32) % 2
+    tracemalloc.start()
+    try:
+        kneser_ney(["a", "b"], grams, owners, np.ones(len(grams), dtype=np.int64))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 23 * grams.nbytes
