@@ -1,6 +1,7 @@
 """Removal of repeated strings against comparing every window of every text."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -70,3 +71,17 @@ def test_equal_rows_and_no_rows(spark):
     twice = spark.createDataFrame([(None, "same text " * 9, "k", 1, "b")] * 2, SCHEMA)
     assert [bytes(row.kept) for row in remove_repeats(twice, 20).collect()] == [b"", b""]
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_pieces_are_cut_in_small_arrays():
+    """Arrays that outgrow a processor's cache make cutting much slower, so a long text is looked at bit by bit."""
+    data = np.random.default_rng(1).integers(97, 123, 1 << 20).astype(np.uint8)
+    repeats.powers(len(data) + 1)
+    tracemalloc.start()
+    try:
+        windows = sum(pieces["windows"].sum() for pieces in repeats.pieces_of(data, np.array([0, len(data)]), 400))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert windows == len(data) - 399
+    assert peak < 20 * len(data)
