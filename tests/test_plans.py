@@ -1,6 +1,7 @@
 """Plan checks: no Python evaluation, no nested-loop or cartesian joins, pushed filters and pruned scans."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from thermotill.operators import geohash, quality, revenue, weather
 from thermotill.plans import reports
@@ -103,3 +104,15 @@ def test_enrichment_rows_are_written_where_they_are_made(spark, tmp_path):
     export_partitioned(rows, str(tmp_path / "rows"), gather=False)
     back = read_partitioned(spark, str(tmp_path / "rows"), rows)
     assert back.count() == back.select("id", "wthr_date").distinct().count() == 1_000_000
+
+
+def test_a_city_with_many_cells_is_shared_between_tasks(spark):
+    """64 cells of one city with few rows each: no task gets most of the city."""
+    place = ["48 + 0.2D * (id % 8) AS lat", "2 + 0.4D * floor(id / 8) AS lng"]
+    restaurants = spark.range(64).selectExpr(
+        "id", "id AS franchise_id", "'f' AS franchise_name", "id AS restaurant_franchise_id", "'FR' AS country", "'Paris' AS city", *place
+    )
+    readings = spark.range(64).selectExpr(*place, "1.5D AS avg_tmpr_c", "date'2022-01-01' AS wthr_date")
+    rows = geohash.geohash_enrichment(restaurants, readings)
+    shares = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) >= 64 and max(shares) <= sum(shares) / 2

@@ -19,7 +19,7 @@ from thermotill.operators.enrich import DEFAULT_YEAR, RESTAURANT_COLUMNS, drop_m
 from thermotill.operators.weather import usable_readings
 
 # The enrichment packs this many rows of a cell into one array and lets a task unpack about this many pairs.
-RESTAURANTS_PER_ARRAY = 128
+RESTAURANTS_PER_ARRAY = 64
 READINGS_PER_ARRAY = 4096
 ROWS_PER_TASK = 1_000_000
 
@@ -47,9 +47,10 @@ def geohash_enrichment(restaurants: DataFrame, weather: DataFrame, precision: in
     with no reading in its cell gets one row with null weather columns.
 
     A busy cell makes far more rows than it takes in, so both sides are packed
-    into arrays before they meet.  The packed pairs are dealt out by country and
-    city, in as many tasks as the counted rows need, and are unpacked only there:
-    the rows can be written by country and city without moving them again.
+    into arrays before they meet.  The packed pairs are dealt out by country, city
+    and cell, in as many tasks as the counted rows need, and are unpacked only there:
+    the rows can be written by country and city without moving them again, and
+    a city with many cells is shared between tasks.
     """
     pairs = geohash_density(restaurants, weather, precision).agg(F.sum("join_rows")).first()[0] or 0
     tasks = max(weather.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs / ROWS_PER_TASK))
@@ -59,7 +60,7 @@ def geohash_enrichment(restaurants: DataFrame, weather: DataFrame, precision: in
     own = [c for c in RESTAURANT_COLUMNS if c not in place]
     r = _packed(r, place, "id", RESTAURANTS_PER_ARRAY, own, "outlets")
     w = _packed(w, ["geohash"], "wthr_date", READINGS_PER_ARRAY, ["avg_tmpr_c", "wthr_date"], "readings")
-    met = r.join(w, "geohash", "left").repartition(tasks, "country", "city", "outlets_part", "readings_part")
+    met = r.join(w, "geohash", "left").repartition(tasks, *place, "outlets_part", "readings_part")
     outlets = met.select(*place, "readings", F.explode("outlets").alias("outlet"))
     rows = outlets.select(*place, "outlet", F.explode_outer("readings").alias("reading"))
     columns = [F.col(c) if c in place else F.col(f"outlet.{c}") for c in RESTAURANT_COLUMNS]
