@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from thermotill.operators import geohash, quality, revenue, weather
+from thermotill.operators import geohash, places, quality, revenue, weather
 from thermotill.plans import reports
 from thermotill.plans.jobs import export_partitioned, read_partitioned
 from thermotill.sources.tables import read_table
@@ -116,3 +116,19 @@ def test_a_city_with_many_cells_is_shared_between_tasks(spark):
     rows = geohash.geohash_enrichment(restaurants, readings)
     shares = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) >= 64 and max(shares) <= sum(shares) / 2
+
+
+def test_neighbours_get_the_days_of_a_station_in_one_piece(spark):
+    """Days are unpacked after the last exchange; a day without neighbours and a station off the grid stay."""
+    readings = spark.sql(
+        "SELECT lat, 2.0D AS lng, t AS avg_tmpr_c, date_add(date'2022-01-01', d) AS wthr_date, 'Paris' AS city, 'FR' AS country FROM VALUES "
+        "(48.0D, 1D, 0), (48.01D, 2D, 0), (48.02D, 3D, 0), (48.03D, 30D, 0), (48.0D, 5D, 1), (double('NaN'), 7D, 0) AS v(lat, t, d)"
+    )
+    checked = places.neighbour_check(readings)
+    plan = _plan(checked)
+    assert plan.index("Generate posexplode") < plan.index("Exchange")
+    rows = {(str(r.lat), r.wthr_date.day): (r.avg_tmpr_c, r.neighbours, r.neighbour_tmpr_c, r.suspect) for r in checked.collect()}
+    assert rows == {
+        ("48.0", 1): (1.0, 3, 3.0, False), ("48.01", 1): (2.0, 3, 3.0, False), ("48.02", 1): (3.0, 3, 2.0, False),
+        ("48.03", 1): (30.0, 3, 2.0, True), ("48.0", 2): (5.0, 0, None, False), ("nan", 1): (7.0, 0, None, False),
+    }
