@@ -73,3 +73,20 @@ def test_connected_components_on_a_long_chain_and_islands(spark):
     got = {r.id: r.label for r in connected_components(vertices, edges).collect()}
     assert {got[i] for i in range(100, 101 + n)} == {100}
     assert got[7] == 3 and got[3] == 3 and got[500] == 500
+
+
+def test_connected_components_move_links_few_times(spark):
+    from thermotill.operators.spatial import connected_components
+
+    chain = [(i * 37 % 101, (i + 1) * 37 % 101) for i in range(100)]
+    edges = spark.createDataFrame(chain + [(b, a) for a, b in chain], "src long, dst long")
+    vertices = spark.createDataFrame([(i,) for i in range(101)], "id long")
+    context = spark.sparkContext
+    context.setJobGroup("components", "connected components of a chain")
+    try:
+        labels = {r.label for r in connected_components(vertices, edges).collect()}
+        jobs = len(context.statusTracker().getJobIdsForGroup("components"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert labels == {0}
+    assert jobs <= 40  # each shuffle is a job of its own
