@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from thermotill.llm import decontamination
+from thermotill.llm import decontamination, neardup
 from thermotill.llm.decontamination import find_contamination
 from thermotill.llm.language import identify_languages, keep_known_languages, kneser_ney, train_languages
 from thermotill.llm.labelled_pages import labelled_pages
@@ -263,6 +263,27 @@ def test_copies_of_a_passage_that_many_longer_texts_hold_are_linked(spark, words
     assert {r.doc_id: r.component_id for r in rows}[1] == 0
 
 
+def test_edited_copies_are_compared_with_few_texts(spark, words, monkeypatch):
+    """Copies that are similar enough to their original, but not to each other, don't meet each other."""
+    rng = random.Random(20)
+    original = rng.choices(words, k=150)
+    texts = [" ".join(original)]
+    for _ in range(300):
+        copy = list(original)
+        for at in rng.sample(range(5, 145), 3):
+            copy[at] = rng.choice(words)
+        texts.append(" ".join(copy))
+    compared, confirmed = [], neardup._confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(neardup, "_confirmed", counted)
+    assert {row.component_id for row in near_duplicates(frame(spark, texts)).collect()} == {0}
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark, words):
     rng = random.Random(9)
     items = [rng.choices(words, k=rng.randint(25, 60)) for _ in range(30)]
